@@ -30,6 +30,15 @@ def margin_points(margin: Column, win_bands=WIN_BANDS, loss_bands=LOSS_BANDS) ->
     return expr
 
 
+def margin_points_value(m: int, win_bands=WIN_BANDS, loss_bands=LOSS_BANDS) -> int:
+    """The coach score of one margin, by the same bands, for per-game Python code."""
+    bands = win_bands if m > 0 else loss_bands
+    for bound, points in bands:
+        if bound is None or (m <= bound if m > 0 else m >= bound):
+            return points
+    raise ValueError(m)
+
+
 def rate(numerator: Column, denominator: Column) -> Column:
     """100 * a / b to two decimals with halves rounded to even; null when b is 0.
 
