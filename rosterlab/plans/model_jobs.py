@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterlab.operators import forecast as FC
 from rosterlab.operators import stages as ST
 from rosterlab.operators.players import KEY
-from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks
+from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks, feature_table
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +99,20 @@ SELECT c.season_id, "column", value, CAST(n AS BIGINT) AS n,
        (1 / (1 + exp(-(n - 20) / 10.0))) * m + (1 - 1 / (1 + exp(-(n - 20) / 10.0))) * g AS encoding
 FROM c JOIN gm ON gm.season_id = c.season_id
 """
+
+
+# Columns a reviewer reads next to each forecast: who, which game, the matchup
+# features, the actual valuation, its prior rolling mean and the prediction.
+REVIEW_COLUMNS = [
+    "season_id", "slug", "first_name", "last_name", "id", "position", "position_id", "team_code", "team_name",
+    "team_id", "week", "game_code", "home_away", "hometeamcode", "awayteamcode", "home_away_factor_lnp_sttc",
+    "win_diff_lnp_sttc", "win_rate_diff_lnp_sttc", "win_rate_ha_diff_lnp_sttc", "win_last1games_lnp_sttc",
+    "win_last3games_lnp_sttc", "win_last5games_lnp_sttc", "valuation", "valuation_roll_3_plr_tmpr", "pred",
+]
+
+
+def prediction_review(spark: SparkSession, root: str) -> DataFrame:
+    """Review table of forecasts with their features, keeping only rows with no missing value."""
+    table = feature_table(spark, root)
+    preds = FC.ols_forecast(FC.model_rows(build_player_weeks(spark, root))).select(*KEY, "pred")
+    return table.join(preds, KEY, "inner").select(*REVIEW_COLUMNS).na.drop()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlab.operators import current, features, league
 from rosterlab.operators import players as P
 from rosterlab.plans.league_jobs import CURRENT_GAMES_SQL
+from rosterlab.sources import runlog
 from rosterlab.sources.tables import MEASURES, read_table
 
 
@@ -294,3 +295,20 @@ FROM cw
 VALUE_FOR_CREDIT_SQL = "WITH " + PLAYER_WEEKS_SQL + """
 SELECT season_id, slug, week, valuation, cr, valuation / nullif(cr, 0) AS valuation_per_cr FROM pw
 """
+
+
+FEATURE_ORDER = ["season_id", "week", "team_name", "position", "slug"]
+
+
+def feature_table_build(spark: SparkSession, root: str, up_to: int = 19) -> DataFrame:
+    """The 113-column feature table of weeks up to ``up_to``, sorted by season, week, team, position, player.
+
+    The sort is a range-partitioned global sort, so writing it keeps the
+    files in table order without funnelling rows through one task.
+    """
+    return feature_table(spark, root, up_to).orderBy(*FEATURE_ORDER)
+
+
+def write_feature_table(spark: SparkSession, root: str, out_root: str, log_path: str, up_to: int = 19) -> str:
+    """Publish the feature table under a new run tag and commit the tag in the log."""
+    return runlog.publish(spark, feature_table_build(spark, root, up_to), out_root, "features", log_path)
