@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlab.operators import forecast as FC
+from rosterlab.operators import neighbors as NB
 from rosterlab.operators import stages as ST
 from rosterlab.operators.players import KEY
 from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks, feature_table
@@ -116,3 +117,11 @@ def prediction_review(spark: SparkSession, root: str) -> DataFrame:
     table = feature_table(spark, root)
     preds = FC.ols_forecast(FC.model_rows(build_player_weeks(spark, root))).select(*KEY, "pred")
     return table.join(preds, KEY, "inner").select(*REVIEW_COLUMNS).na.drop()
+
+
+def knn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return NB.knn_forecast(model_rows(spark, root))
+
+
+def approx_knn_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return NB.approx_knn_forecast(model_rows(spark, root))
