@@ -13,7 +13,7 @@ with the number of candidate pairs, which exact search cannot avoid, but no
 task ever holds more than two blocks, however large a season is.
 
 Approximate search uses MLlib's bucketed random projection LSH on the
-standardized features, which the shuffle partitions by hash bucket.
+standardized features; rows are paired only within a season and a bucket.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -151,14 +152,14 @@ def knn_forecast(rows: DataFrame, k: int = K, features: Sequence[str] = FEATURES
 
 
 def approx_knn_forecast(rows: DataFrame, k: int = K, features: Sequence[str] = FEATURES, min_weeks: int = MIN_WEEKS,
-                        bucket_length: float = 1.0, num_tables: int = 3, threshold: float = 2.0) -> DataFrame:
-    """Walk-forward neighbour forecast from LSH candidates within a distance threshold.
-
-    Features are standardized per season (one aggregate), hashed by random
-    projections, and candidate pairs come from an approximate similarity
-    join that only compares rows sharing a bucket.  A test row's forecast is
-    the mean target of its k nearest earlier candidates; with no candidate
-    it falls back to the row's expanding mean.
+                        bucket_length: float = 1.0, num_tables: int = 4, projections: int = 3) -> DataFrame:
+    """Walk-forward neighbour forecast from LSH candidates: rows sharing a hash bucket.
+
+    Features are standardized per season (one aggregate), hashed by MLlib's
+    random projections, and every (season, table, bucket) becomes an
+    equi-join key, so candidates are only paired within a season and a
+    bucket.  A test row's forecast is the mean target of its k nearest
+    earlier candidates; with none it falls back to the row's expanding mean.
     """
     fcols = list(features)
     stats = rows.groupBy("season_id").agg(*[F.avg(f).alias(f"m_{f}") for f in fcols],
@@ -168,20 +169,26 @@ def approx_knn_forecast(rows: DataFrame, k: int = K, features: Sequence[str] = F
         *[F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}")).otherwise(0.0).alias(f) for f in fcols],
     )
     vec = VectorAssembler(inputCols=fcols, outputCol="v").transform(z)
-    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length, numHashTables=num_tables,
-                                      seed=7).fit(vec)
-    test = vec.where(F.col("week") > min_weeks)
-    train = vec.where(F.col("y").isNotNull())
-    pairs = lsh.approxSimilarityJoin(test, train, threshold, distCol="d").select(
-        F.col("datasetA.season_id").alias("season_id"), F.col("datasetA.slug").alias("slug"),
-        F.col("datasetA.week").alias("week"), F.col("datasetB.season_id").alias("n_season"),
-        F.col("datasetB.slug").alias("n_slug"), F.col("datasetB.week").alias("n_week"),
-        F.col("datasetB.y").alias("n_y"), "d",
-    ).where((F.col("season_id") == F.col("n_season")) & (F.col("n_week") < F.col("week")))
+    lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
+                                      numHashTables=num_tables * projections, seed=7).fit(vec)
+    flat = F.transform("h", lambda x: vector_to_array(x)[0])
+    keys = F.array(*[F.slice(flat, t * projections + 1, projections) for t in range(num_tables)])
+    hashed = lsh.transform(vec).select(
+        "season_id", "slug", "week", "y", "baseline", *fcols, F.posexplode(keys).alias("tbl", "bucket"),
+    )
+    test = hashed.where(F.col("week") > min_weeks)
+    train = hashed.where(F.col("y").isNotNull()).select(
+        "season_id", "tbl", "bucket", F.col("slug").alias("n_slug"), F.col("week").alias("n_week"),
+        F.col("y").alias("n_y"), *[F.col(f).alias(f"n_{f}") for f in fcols],
+    )
+    dist = sum((F.col(f) - F.col(f"n_{f}")) ** 2 for f in fcols)
+    pairs = test.join(train, ["season_id", "tbl", "bucket"]).where(F.col("n_week") < F.col("week")).select(
+        "season_id", "slug", "week", "n_slug", "n_week", "n_y", dist.alias("d")
+    ).dropDuplicates(["season_id", "slug", "week", "n_slug", "n_week"])
     w = Window.partitionBy("season_id", "slug", "week").orderBy("d", "n_slug", "n_week")
     pred = pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).groupBy(
         "season_id", "slug", "week").agg(F.avg("n_y").alias("pred"))
-    return test.join(pred, ["season_id", "slug", "week"], "left").select(
+    return rows.where(F.col("week") > min_weeks).join(pred, ["season_id", "slug", "week"], "left").select(
         "season_id", "slug", "week", F.col("y").alias("actual"),
         F.coalesce(F.col("pred"), F.col("baseline")).alias("pred"),
     )
