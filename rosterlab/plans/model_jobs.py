@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlab.operators import chain as CH
+from rosterlab.operators import features
 from rosterlab.operators import forecast as FC
 from rosterlab.operators import neighbors as NB
 from rosterlab.operators import stages as ST
 from rosterlab.operators.players import KEY
 from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks, feature_table
+from rosterlab.sources import runlog
 
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +130,107 @@ def knn_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_knn_forecast(spark: SparkSession, root: str) -> DataFrame:
     return NB.approx_knn_forecast(model_rows(spark, root))
+
+
+# The full regression chain over the 65 feature columns, with team and player encodings.
+
+CHAIN_CATEGORIES = ["team_code", "slug"]
+TRAIN_UP_TO = 19
+
+
+def chain_design(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """The design matrix (all feature families) and its numeric feature columns."""
+    dm = features.design_matrix(feature_table(spark, root), drop_same_week=False)
+    nums = [c for c in dm.columns if any(s in c for s in features.FAMILY_SUFFIXES)]
+    return dm, nums
+
+
+def regression_model_chain(spark: SparkSession, root: str, regressor: str = "ols",
+                           transform_target: bool = True) -> DataFrame:
+    """Fit the chain on weeks up to 19 of every season and predict the later weeks."""
+    dm, nums = chain_design(spark, root)
+    model = CH.fit_chain(dm.where(F.col("week") <= TRAIN_UP_TO), nums, CHAIN_CATEGORIES, target="target",
+                         transform_target=transform_target, regressor=regressor)
+    test = dm.where(F.col("week") > TRAIN_UP_TO)
+    return CH.predict_chain(model, test).select(*KEY, F.col("target").alias("actual"), "pred")
+
+
+def feature_agglomeration(spark: SparkSession, root: str, n_clusters: int = 10) -> DataFrame:
+    """The feature columns clustered into ten groups, each replaced by its row mean."""
+    dm, nums = chain_design(spark, root)
+    out, _ = CH.feature_agglomeration(dm.select(*KEY, *nums).checkpoint(), nums, KEY, n_clusters)
+    return out
+
+
+def fold_starts(first: int, last: int, every: int) -> list[int]:
+    return list(range(first, last + 1, every))
+
+
+def walk_forward_chain(spark: SparkSession, root: str, refit_every: int = 8, regressor: str = "ols",
+                       transform_target: bool = True, gbt_params: dict | None = None) -> DataFrame:
+    """Refit the whole chain per fold block and predict the block's weeks.
+
+    A fold starting at week t trains on every season's weeks before t and
+    predicts weeks t .. t + refit_every - 1.  The design matrix is computed
+    once and checkpointed, so each fold only filters it.
+    """
+    dm, nums = chain_design(spark, root)
+    dm = dm.checkpoint()
+    last = dm.agg(F.max("week")).first()[0] or 0
+    parts = []
+    for t in fold_starts(FC.MIN_WEEKS + 1, last, refit_every):
+        model = CH.fit_chain(dm.where(F.col("week") < t), nums, CHAIN_CATEGORIES, target="target",
+                             transform_target=transform_target, regressor=regressor, gbt_params=gbt_params)
+        block = dm.where((F.col("week") >= t) & (F.col("week") < t + refit_every))
+        parts.append(CH.predict_chain(model, block).select(*KEY, F.col("target").alias("actual"), "pred",
+                                                           F.lit(t).alias("fold_start")).checkpoint())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return walk_forward_chain(spark, root)
+
+
+def write_predictions(spark: SparkSession, root: str, out_root: str, log_path: str) -> str:
+    """The prediction job: walk-forward predictions published under a new run tag and logged."""
+    return runlog.publish(spark, walk_forward_chain(spark, root), out_root, "predictions", log_path)
+
+
+# Boosting presets: 1,000 trees at rate 0.001 with 0.8 row and column sampling.
+GBT_PRESETS = {
+    "lgbm": {"maxIter": 1000, "stepSize": 0.001, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8",
+             "maxDepth": 7, "minInstancesPerNode": 10, "seed": 1990},
+    "xgb": {"maxIter": 1000, "stepSize": 0.001, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8",
+            "maxDepth": 20, "minInstancesPerNode": 1, "seed": 1990},
+}
+
+
+def boosted_params(preset: str = "lgbm", trees: int | None = None) -> dict:
+    """A preset, optionally with fewer trees at a proportionally larger rate (same total shrinkage)."""
+    params = dict(GBT_PRESETS[preset])
+    if trees is not None and trees != params["maxIter"]:
+        params["stepSize"] = params["stepSize"] * params["maxIter"] / trees
+        params["maxIter"] = trees
+    return params
+
+
+def boosted_trees_forecast(spark: SparkSession, root: str, preset: str = "lgbm", trees: int | None = 40,
+                           refit_every: int = 8) -> DataFrame:
+    """Walk-forward boosted-tree forecast on the form features, refitted per fold block."""
+    rows = model_rows(spark, root).checkpoint()
+    last = rows.agg(F.max("week")).first()[0] or 0
+    params = boosted_params(preset, trees)
+    vec = VectorAssembler(inputCols=FC.FEATURES, outputCol="_x")
+    parts = []
+    for t in fold_starts(FC.MIN_WEEKS + 1, last, refit_every):
+        train = vec.transform(rows.where((F.col("week") < t) & F.col("y").isNotNull()))
+        model = GBTRegressor(featuresCol="_x", labelCol="y", predictionCol="pred", **params).fit(train)
+        block = vec.transform(rows.where((F.col("week") >= t) & (F.col("week") < t + refit_every)))
+        parts.append(model.transform(block).select(*KEY, F.col("y").alias("actual"), "pred").checkpoint())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
