@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rosterlab.operators import current, league
 from rosterlab.operators import explore as X
+from rosterlab.operators import forecast as FC
+from rosterlab.operators import ranking as RK
 from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks
 from rosterlab.sources.tables import read_table
 
@@ -211,3 +213,15 @@ FROM competitions c
 LEFT JOIN counts USING (season_id) LEFT JOIN teams USING (season_id) LEFT JOIN players USING (season_id)
 LEFT JOIN leader USING (season_id) LEFT JOIN best USING (season_id)
 """
+
+
+RANK_FEATURES = ["valuation_lag_1", "valuation_lag_3", "valuation_expanding_mean", "valuation_roll_3", "cr"]
+
+
+def pairwise_ranker(spark: SparkSession, root: str) -> DataFrame:
+    """Order players within (season, week, position) by form features; score the held-out 20%."""
+    rows = FC.model_rows(build_player_weeks(spark, root)).where(F.col("position").isNotNull())
+    side = X.holdout_side(["season_id", "slug", "week"])
+    out = RK.rank_held_out(rows, RANK_FEATURES, "y", ["season_id", "week", "position"], side)
+    return out.select("season_id", "slug", "week", "position", F.col("y").alias("valuation"), "score",
+                      "pred_rank", "true_rank")
