@@ -27,15 +27,18 @@ def games_tidy(games: DataFrame) -> DataFrame:
     """Current games with a calendar ``Date`` and the match day ``Turn``.
 
     ``Turn`` is the dense rank of the date among the games of the same
-    (season_id, Round); a null date gets no rank.
+    (season_id, Round); a null date gets no rank.  A round of a large open
+    season can hold very many games, so the rank is taken over the round's
+    distinct dates and joined back, never over the games themselves.
     """
     dated = games.withColumn("Date", game_date(F.col("DateTime")))
-    w = Window.partitionBy("season_id", "Round").orderBy(F.col("Date").asc_nulls_last())
-    return dated.select(
+    days = dated.where(F.col("Date").isNotNull()).select("season_id", "Round", "Date").distinct()
+    w = Window.partitionBy("season_id", "Round").orderBy("Date")
+    turns = days.withColumn("Turn", F.dense_rank().over(w).cast("int"))
+    return dated.join(turns, ["season_id", "Round", "Date"], "left").select(
         "season_id", "Season", "Gamecode", "Round", "DateTime", "PhaseDesc",
         "HomeTeamName", "HomeTeamCode", "HomeTeamScore", "AwayTeamName", "AwayTeamCode", "AwayTeamScore",
-        "Date",
-        F.when(F.col("Date").isNotNull(), F.dense_rank().over(w)).cast("int").alias("Turn"),
+        "Date", "Turn",
     )
 
 

@@ -137,10 +137,48 @@ def desc_rank(value: Column, by: Sequence[str]) -> Column:
     return F.when(ok, F.rank().over(w)).cast("double")
 
 
+# Groups whose size is bounded by a team's roster are ranked with a window;
+# week-wide groups can hold a large share of a big season, so they are ranked
+# from value counts instead (see ``with_peer_ranks``).
+TEAM_RANK_GROUPS = ("rank_week_pos_team", "rank_week_team")
+
+
 def peer_rank_columns(cols: Sequence[str] = CONTRIB_STATS) -> dict[str, Column]:
     return {f"{c}_{name}": desc_rank(F.col(c), by) for c in cols for name, by in RANK_GROUPS.items()}
 
 
+def with_count_rank(df: DataFrame, value: str, by: Sequence[str], name: str) -> DataFrame:
+    """Adds ``name`` = 1 + the number of non-null values in the group greater than this row's.
+
+    Rows are first counted per (group, value), a running sum over the
+    group's distinct values (largest first) gives each value's rank, and the
+    ranks are joined back.  No task ever sorts a whole group's rows, only its
+    distinct values.  A null value or group key gets a null rank.
+    """
+    grp = ["season_id", *by]
+    ok = F.col(value).isNotNull()
+    for c in by:
+        ok = ok & F.col(c).isNotNull()
+    counts = df.where(ok).groupBy(*grp, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    above = Window.partitionBy(*grp).orderBy(F.col("_v").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select(
+        *[F.col(g).alias(f"_k_{g}") for g in grp], "_v",
+        (F.lit(1) + F.coalesce(F.sum("_n").over(above), F.lit(0))).cast("double").alias(name),
+    )
+    cond = [df[g] == ranks[f"_k_{g}"] for g in grp] + [df[value] == ranks["_v"]]
+    return df.join(ranks, cond, "left").drop(*[f"_k_{g}" for g in grp], "_v")
+
+
+def with_peer_ranks(df: DataFrame, cols: Sequence[str] = CONTRIB_STATS) -> DataFrame:
+    """All twelve peer ranks: team groups by window, week-wide groups from value counts."""
+    out = df.select("*", *[desc_rank(F.col(c), RANK_GROUPS[g]).alias(f"{c}_{g}") for c in cols for g in TEAM_RANK_GROUPS])
+    for c in cols:
+        for g, by in RANK_GROUPS.items():
+            if g not in TEAM_RANK_GROUPS:
+                out = with_count_rank(out, c, by, f"{c}_{g}")
+    return out
+
+
 SOFTMAX_GROUP = ["season_id", "week", "team_name", "team_code", "position"]
 SHARE_GROUP = ["season_id", "week", "team_name", "team_code"]
 

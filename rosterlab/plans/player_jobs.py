@@ -70,8 +70,8 @@ def team_history(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_ranks(spark: SparkSession, root: str) -> DataFrame:
     pw = build_player_weeks(spark, root)
-    ranks = P.peer_rank_columns()
-    return pw.select(*P.KEY, *[ranks[f"{c}_{g}"].alias(f"{c}_{g}") for c in P.CONTRIB_STATS for g in P.RANK_GROUPS])
+    ranked = P.with_peer_ranks(pw.select(*P.KEY, "position", "team_name", *P.CONTRIB_STATS))
+    return ranked.select(*P.KEY, *[f"{c}_{g}" for c in P.CONTRIB_STATS for g in P.RANK_GROUPS])
 
 
 def group_softmax(spark: SparkSession, root: str) -> DataFrame:
