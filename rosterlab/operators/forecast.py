@@ -128,8 +128,9 @@ def ols_forecast(rows: DataFrame, features: Sequence[str] = FEATURES, min_weeks:
     for i, f in enumerate(features, start=1):
         pred = pred + F.col(f"b_{i}") * F.col(f)
     test = rows.where(F.col("week") > min_weeks)
+    # A fold with no training rows has no fit; its predictions are null, not NaN.
     return test.join(coefs, ["season_id", "week"], "inner").select(
-        *test.columns, pred.alias("pred")
+        *test.columns, F.when(~F.isnan(pred), pred).alias("pred")
     )
 
 

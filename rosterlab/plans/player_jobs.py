@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterlab.operators import current, features, league
 from rosterlab.operators import players as P
 from rosterlab.plans.league_jobs import CURRENT_GAMES_SQL
-from rosterlab.sources import runlog
+from rosterlab.sources import ingest, runlog
 from rosterlab.sources.tables import MEASURES, read_table
 
 
@@ -312,3 +312,13 @@ def feature_table_build(spark: SparkSession, root: str, up_to: int = 19) -> Data
 def write_feature_table(spark: SparkSession, root: str, out_root: str, log_path: str, up_to: int = 19) -> str:
     """Publish the feature table under a new run tag and commit the tag in the log."""
     return runlog.publish(spark, feature_table_build(spark, root, up_to), out_root, "features", log_path)
+
+
+def write_conformed(spark: SparkSession, root: str, path: str) -> None:
+    """Write the conformed raw player weeks, partitioned by season; a bad cast fails the write."""
+    ingest.write_partitioned(schema_conform(spark, root), path)
+
+
+def write_player_weeks(spark: SparkSession, root: str, path: str) -> None:
+    """Write the player-week fact table partitioned by season."""
+    ingest.write_partitioned(build_player_weeks(spark, root), path)
