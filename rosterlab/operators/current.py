@@ -2,17 +2,18 @@
 latest delivery of each player week.
 
 Both feeds deliver copies and later corrections.  The latest row per key is
-taken with a ``max`` over a struct led by the delivery time, which Spark
-aggregates partially on the map side: copies and superseded rows are dropped
-before the shuffle, and a key with very many deliveries never has to sit in
-one task as a whole.
+the first row of the key in delivery-time order (``row_number() == 1``).
+Spark plans this filter as a window group limit, which already drops
+superseded rows on the map side before the shuffle, and, unlike an aggregate
+over a struct of all columns, it lets column pruning reach the Parquet scan:
+a job that needs five columns reads five columns.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,11 +23,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Rows equal in ``keys`` and ``order`` must be copies; then the result does
     not depend on row order or partitioning.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in list(order) + rest]).alias("_latest")
-    return df.groupBy(*keys).agg(F.max(packed).alias("_latest")).select(
-        *[F.col(k) for k in keys], *[F.col(f"_latest.{c}").alias(c) for c in list(order) + rest]
-    ).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_latest", F.row_number().over(w)).where(F.col("_latest") == 1).drop("_latest")
 
 
 def flat_reports(reports: DataFrame) -> DataFrame:
