@@ -123,8 +123,8 @@ def contribution_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def temporal_features(spark: SparkSession, root: str) -> DataFrame:
-    pw = build_player_weeks(spark, root)
-    base = pw.select(*P.KEY, "valuation").join(features.contribution_features(pw), P.KEY)
+    pw = build_player_weeks(spark, root).select(*P.KEY, "position", "team_name", "team_code", *P.CONTRIB_STATS)
+    base = features.add_contribution(pw)
     return features.temporal_features(base, features.temporal_inputs())
 
 
