@@ -57,6 +57,29 @@ def schema_conform(stats: DataFrame) -> DataFrame:
     )
 
 
+def conform_with_quarantine(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Conformed rows, and the quarantined rows holding a value that cannot be cast.
+
+    ``try_cast`` turns a bad value into null; a row is quarantined when a
+    cast gave null for a value that was not null.  The quarantine keeps the
+    raw row as landed, with the names of the offending columns.
+    """
+    check_columns(stats)
+    casts = {m: F.col(m).try_cast("double") for m in MEASURES}
+    bad = F.array_compact(F.array(*[F.when(F.col(m).isNotNull() & c.isNull(), F.lit(m)) for m, c in casts.items()]))
+    flagged = stats.withColumn("_bad", bad)
+    good = flagged.where(F.size("_bad") == 0).select(
+        *[F.col(c) for c in ID_COLUMNS], *[casts[m].alias(m) for m in MEASURES], "fetched_at"
+    )
+    quarantined = flagged.where(F.size("_bad") > 0).withColumnRenamed("_bad", "bad_columns")
+    return good, quarantined
+
+
+def fill_missing(df: DataFrame, value: float = 0.0, columns: Sequence[str] | None = None) -> DataFrame:
+    """Nulls (and NaN) in numeric columns become ``value``; text columns keep their nulls."""
+    return df.na.fill(value, subset=list(columns) if columns is not None else None)
+
+
 def box_score_metrics(weeks: DataFrame) -> DataFrame:
     """Per player week: misses, valuation halves, valuation and totals."""
     cols = box_score_columns()

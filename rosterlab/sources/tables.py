@@ -125,3 +125,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read delimited text with a header, with a declared schema or inferred types."""
+    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
