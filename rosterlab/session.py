@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, so that
 # shuffle partition counts, broadcast choices and skewed joins are re-planned
-# from runtime statistics instead of fixed guesses.
+# from runtime statistics instead of fixed guesses.  Streaming state (one
+# entry per player week or game, kept because nothing is dropped as late)
+# lives in RocksDB, off the JVM heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
