@@ -72,11 +72,11 @@ CAND_SCHEMA = T.StructType([
 def _block_neighbours(features: Sequence[str], k: int):
     fcols = list(features)
     wcols = [f"w_{f}" for f in features]
+    cols = [f.name for f in CAND_SCHEMA.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        test = pdf[pdf["role"] == "test"]
-        train = pdf[(pdf["role"] == "train") & pdf["y"].notna()]
-        cols = [f.name for f in CAND_SCHEMA.fields]
+        test = pdf[pdf["role"] == "test"].sort_values("week", kind="mergesort")
+        train = pdf[(pdf["role"] == "train") & pdf["y"].notna()].sort_values("week", kind="mergesort")
         if test.empty or train.empty:
             return pd.DataFrame(columns=cols)
         xr = train[fcols].to_numpy(dtype=float)
@@ -85,35 +85,38 @@ def _block_neighbours(features: Sequence[str], k: int):
         _, slug_rank = np.unique(slugs, return_inverse=True)
         yr = train["y"].to_numpy(dtype=float)
         out = []
-        for start in range(0, len(test), 256):
-            part = test.iloc[start:start + 256]
+        for start in range(0, len(test), 512):
+            part = test.iloc[start:start + 512]
+            weeks = part["week"].to_numpy()
+            # Training rows are sorted by week, so earlier weeks form a prefix.
+            n_r = int(np.searchsorted(wr, weeks.max(), side="left"))
+            if n_r == 0:
+                continue
             xq = part[fcols].to_numpy(dtype=float)
             wq = part[wcols].to_numpy(dtype=float)
-            d = np.zeros((len(part), len(train)))
+            d = np.zeros((len(part), n_r))
             for j in range(len(fcols)):
-                diff = xq[:, j:j + 1] - xr[None, :, j]
+                diff = xq[:, j:j + 1] - xr[None, :n_r, j]
                 d += wq[:, j:j + 1] * diff * diff
             # Distances equal in exact arithmetic can differ in the last bits;
             # rounding lets the (slug, week) tie-break decide between them.
             d = np.round(d, 9)
-            d[part["week"].to_numpy()[:, None] <= wr[None, :]] = np.inf
-            for i in range(len(part)):
-                row = d[i]
-                finite = np.isfinite(row)
-                cnt = int(finite.sum())
-                if cnt == 0:
-                    continue
-                if cnt > k:
-                    kth = np.partition(row, k - 1)[k - 1]
-                    idx = np.flatnonzero(row <= kth)
-                else:
-                    idx = np.flatnonzero(finite)
-                idx = idx[np.lexsort((wr[idx], slug_rank[idx], row[idx]))][:k]
-                q = part.iloc[i]
-                out.append(pd.DataFrame({
-                    "season_id": q["season_id"], "slug": q["slug"], "week": q["week"], "d": row[idx],
-                    "n_slug": slugs[idx], "n_week": wr[idx], "n_y": yr[idx],
-                }))
+            d[weeks[:, None] <= wr[None, :n_r]] = np.inf
+            kk = min(k, n_r)
+            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
+            rows, idx = np.nonzero(d <= kth[:, None])
+            dist = d[rows, idx]
+            keep = np.isfinite(dist)
+            rows, idx, dist = rows[keep], idx[keep], dist[keep]
+            order = np.lexsort((wr[idx], slug_rank[idx], dist, rows))
+            rows, idx, dist = rows[order], idx[order], dist[order]
+            first = np.searchsorted(rows, rows, side="left")
+            top = (np.arange(len(rows)) - first) < k
+            rows, idx, dist = rows[top], idx[top], dist[top]
+            out.append(pd.DataFrame({
+                "season_id": part["season_id"].to_numpy()[rows], "slug": part["slug"].to_numpy()[rows],
+                "week": weeks[rows], "d": dist, "n_slug": slugs[idx], "n_week": wr[idx], "n_y": yr[idx],
+            }))
         return pd.concat(out, ignore_index=True)[cols] if out else pd.DataFrame(columns=cols)
 
     return run
