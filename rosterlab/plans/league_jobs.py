@@ -7,7 +7,6 @@ returns a lazy DataFrame; nothing runs until the caller acts on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterlab.operators import current, league
 from rosterlab.sources.tables import read_table
