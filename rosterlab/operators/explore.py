@@ -235,3 +235,33 @@ def season_overview(competitions: DataFrame, games: DataFrame, pw: DataFrame, ta
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_games", "n_teams", "n_players")],
         "leader", "top_player", "top_value",
     )
+
+
+def value_picks(pw: DataFrame, k: int = 5) -> DataFrame:
+    """Per season, week and position: the k best expected valuations per credit of price.
+
+    The expectation is the player's mean valuation over earlier appearances
+    (known before the week), so the list can guide picks for that week.
+    Players with no earlier appearance or no positive price are left out.
+    """
+    w = Window.partitionBy("season_id", "slug").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    rows = pw.select("season_id", "week", "position", "slug", "cr", F.avg("valuation").over(w).alias("expected"))
+    rows = rows.where(F.col("expected").isNotNull() & (F.col("cr") > 0) & F.col("position").isNotNull())
+    rows = rows.withColumn("value_per_credit", F.col("expected") / F.col("cr"))
+    rank = Window.partitionBy("season_id", "week", "position").orderBy(F.col("value_per_credit").desc(), F.col("slug"))
+    return rows.withColumn("rank", F.row_number().over(rank).cast("int")).where(F.col("rank") <= k)
+
+
+def player_consistency(pw: DataFrame, min_games: int = 5) -> DataFrame:
+    """Per season and player: appearances, mean and sample std of valuation, and their ratio.
+
+    The coefficient of variation (std / mean, for a positive mean) tells a
+    steady scorer from a streaky one of the same average.
+    """
+    agg = pw.groupBy("season_id", "slug").agg(
+        F.count("valuation").alias("games"), F.avg("valuation").alias("mean"), F.stddev_samp("valuation").alias("std")
+    )
+    return agg.where(F.col("games") >= min_games).select(
+        "season_id", "slug", F.col("games").cast("bigint"), "mean", "std",
+        F.when(F.col("mean") > 0, F.col("std") / F.col("mean")).alias("cv"),
+    )

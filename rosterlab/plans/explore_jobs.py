@@ -225,3 +225,34 @@ def pairwise_ranker(spark: SparkSession, root: str) -> DataFrame:
     out = RK.rank_held_out(rows, RANK_FEATURES, "y", ["season_id", "week", "position"], side)
     return out.select("season_id", "slug", "week", "position", F.col("y").alias("valuation"), "score",
                       "pred_rank", "true_rank")
+
+
+def value_picks(spark: SparkSession, root: str) -> DataFrame:
+    return X.value_picks(build_player_weeks(spark, root)).select(
+        "season_id", "week", "position", "slug", "cr", "expected", "value_per_credit", "rank"
+    )
+
+
+def player_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return X.player_consistency(build_player_weeks(spark, root))
+
+
+VALUE_PICKS_SQL = "WITH " + PLAYER_WEEKS_SQL + """
+, e AS (
+  SELECT season_id, week, position, slug, cr,
+         avg(valuation) OVER (PARTITION BY season_id, slug ORDER BY week
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS expected
+  FROM pw
+),
+v AS (SELECT *, expected / cr AS value_per_credit FROM e WHERE expected IS NOT NULL AND cr > 0 AND position IS NOT NULL)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY season_id, week, position ORDER BY value_per_credit DESC, slug) AS INT)
+         AS rank FROM v) WHERE rank <= 5
+"""
+
+PLAYER_CONSISTENCY_SQL = "WITH " + PLAYER_WEEKS_SQL + """
+, a AS (SELECT season_id, slug, count(valuation) AS games, avg(valuation) AS mean, stddev_samp(valuation) AS std
+        FROM pw GROUP BY 1, 2)
+SELECT season_id, slug, CAST(games AS BIGINT) AS games, mean, std, CASE WHEN mean > 0 THEN std / mean END AS cv
+FROM a WHERE games >= 5
+"""
