@@ -155,10 +155,12 @@ def knn_forecast(rows: DataFrame, k: int = K, features: Sequence[str] = FEATURES
 
 
 def approx_knn_forecast(rows: DataFrame, k: int = K, features: Sequence[str] = FEATURES, min_weeks: int = MIN_WEEKS,
-                        bucket_length: float = 1.0, num_tables: int = 4, projections: int = 3) -> DataFrame:
+                        bucket_length: float = 0.5, num_tables: int = 6, projections: int = 4) -> DataFrame:
     """Walk-forward neighbour forecast from LSH candidates: rows sharing a hash bucket.
 
-    Features are standardized per season (one aggregate), hashed by MLlib's
+    Features are standardized per season (one aggregate; the standardized
+    rows are checkpointed because hashing, fitting and both join sides read
+    them), hashed by MLlib's
     random projections, and every (season, table, bucket) becomes an
     equi-join key, so candidates are only paired within a season and a
     bucket.  A test row's forecast is the mean target of its k nearest
@@ -170,7 +172,7 @@ def approx_knn_forecast(rows: DataFrame, k: int = K, features: Sequence[str] = F
     z = rows.join(stats, "season_id").select(
         "season_id", "slug", "week", "y", "baseline",
         *[F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}")).otherwise(0.0).alias(f) for f in fcols],
-    )
+    ).checkpoint()
     vec = VectorAssembler(inputCols=fcols, outputCol="v").transform(z)
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
                                       numHashTables=num_tables * projections, seed=7).fit(vec)
