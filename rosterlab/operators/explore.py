@@ -57,11 +57,57 @@ def tier_of(value: Column, e1: Column, e2: Column, places: int = 9) -> Column:
     return F.when(v <= a, F.lit(TIERS[0])).when(v <= b, F.lit(TIERS[1])).otherwise(F.lit(TIERS[2]))
 
 
+def exact_quantiles(df: DataFrame, col: str, by: Sequence[str], probs: Sequence[float],
+                    accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles of ``col`` per group (linear interpolation between order statistics).
+
+    Returns the group columns and ``q0, q1, ...``.  An exact percentile sorts
+    a whole group in one task, which is fine for a group of at most
+    ``2 * accuracy`` values.  For a larger group an approximate sketch (rank
+    error at most n / accuracy) brackets each wanted order statistic, an
+    exact count places the bracket, and only the few rows inside the bracket
+    are ranked.
+    """
+    by = list(by)
+    k = len(probs)
+    vals = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_x"))
+    margin = 2.0 / accuracy
+    sketch = vals.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_x", [max(p - margin, 0.0) for p in probs], accuracy).alias("_lo"),
+        F.percentile_approx("_x", [min(p + margin, 1.0) for p in probs], accuracy).alias("_hi"),
+    )
+    large = F.col("_n") > 2 * accuracy
+    small = vals.join(sketch.where(~large).select(*by), by, "left_semi").groupBy(*by).agg(
+        F.percentile("_x", list(probs)).alias("_q")
+    ).select(*by, *[F.col("_q")[i].alias(f"q{i}") for i in range(k)])
+    wanted = sketch.where(large).select(
+        *by, "_n", F.inline(F.arrays_zip(F.sequence(F.lit(0), F.lit(k - 1)).alias("qi"),
+                                         F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
+                                         F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))),
+    ).withColumn("h", (F.col("_n") - 1) * F.col("p"))
+    x = vals.join(wanted, by)
+    below = x.groupBy(*by, "qi").agg(F.sum(F.when(F.col("_x") < F.col("lo"), 1).otherwise(0)).alias("_below"))
+    inside = x.where((F.col("_x") >= F.col("lo")) & (F.col("_x") <= F.col("hi")))
+    w = Window.partitionBy(*by, "qi").orderBy("_x")
+    ranked = inside.join(below, [*by, "qi"]).withColumn("_r", F.col("_below") + F.row_number().over(w) - 1)
+    lo_r, hi_r = F.floor(F.col("h")), F.ceil(F.col("h"))
+    picks = ranked.where((F.col("_r") == lo_r) | (F.col("_r") == hi_r)).groupBy(*by, "qi").agg(
+        F.first("h").alias("h"),
+        F.max(F.when(F.col("_r") == lo_r, F.col("_x"))).alias("a"),
+        F.max(F.when(F.col("_r") == hi_r, F.col("_x"))).alias("b"),
+    )
+    value = F.col("a") + (F.col("h") - F.floor(F.col("h"))) * (F.col("b") - F.col("a"))
+    big = picks.select(*by, "qi", value.alias("v")).groupBy(*by).pivot("qi", list(range(k))).agg(
+        F.first("v")).select(*by, *[F.col(str(i)).alias(f"q{i}") for i in range(k)])
+    return small.unionByName(big)
+
+
 def quantile_tiers(values: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     """Tercile tier of ``col`` within each group, edges by exact linear interpolation."""
     by = list(by)
-    edges = values.groupBy(*by).agg(F.percentile(col, [1 / 3, 2 / 3]).alias("_e"))
-    return values.join(edges, by).withColumn("tier", tier_of(F.col(col), F.col("_e")[0], F.col("_e")[1])).drop("_e")
+    edges = exact_quantiles(values, col, by, [1 / 3, 2 / 3])
+    return values.join(edges, by).withColumn("tier", tier_of(F.col(col), F.col("q0"), F.col("q1"))).drop("q0", "q1")
 
 
 def player_mean_price(pw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
+from rosterlab.operators.explore import exact_quantiles
 from rosterlab.plans import explore_jobs
 from rosterlab.plans.player_jobs import build_player_weeks
 
@@ -46,3 +47,17 @@ def test_approx_distinct_within_two_percent(spark, root_mid):
     assert len(m) == len(exact)
     assert ((m.players - m.players_exact).abs() <= 0.02 * m.players_exact).all()
     assert ((m.teams - m.teams_exact).abs() <= 0.02 * m.teams_exact).all()
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(4)
+    # Made-up groups: one large with many ties, one tiny, one with a single value.
+    rows = [(1, float(v)) for v in rng.integers(0, 50, size=20000)]
+    rows += [(2, v) for v in (3.0, 1.0, 2.0)] + [(3, 7.5)] + [(1, None)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = [0.0, 1 / 3, 0.5, 2 / 3, 0.999, 1.0]
+    got = exact_quantiles(df, "v", ["g"], probs, accuracy=100).toPandas().set_index("g")
+    pdf = pd.DataFrame(rows, columns=["g", "v"]).dropna()
+    for g, grp in pdf.groupby("g"):
+        want = np.quantile(grp.v.to_numpy(), probs)
+        np.testing.assert_allclose(got.loc[g, [f"q{i}" for i in range(len(probs))]].to_numpy(float), want, rtol=1e-12)
