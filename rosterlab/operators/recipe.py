@@ -51,7 +51,8 @@ class FeatureRecipe:
         return PipelineModel(stages=self.stages).transform(df)
 
     def save(self, path: str) -> None:
-        PipelineModel(stages=self.stages).write().overwrite().save(path)
+        """Save to a new folder; an existing folder is never replaced."""
+        PipelineModel(stages=self.stages).write().save(path)
 
     @staticmethod
     def load(path: str) -> FeatureRecipe:
