@@ -103,10 +103,18 @@ def exact_quantiles(df: DataFrame, col: str, by: Sequence[str], probs: Sequence[
     return small.unionByName(big)
 
 
-def quantile_tiers(values: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
-    """Tercile tier of ``col`` within each group, edges by exact linear interpolation."""
+def quantile_tiers(values: DataFrame, col: str, by: Sequence[str], small_groups: bool = False) -> DataFrame:
+    """Tercile tier of ``col`` within each group, edges by exact linear interpolation.
+
+    With ``small_groups`` (every group known to be small, such as a top-k
+    cohort) the edges come from one plain ``percentile`` aggregate.
+    """
     by = list(by)
-    edges = exact_quantiles(values, col, by, [1 / 3, 2 / 3])
+    if small_groups:
+        edges = values.groupBy(*by).agg(F.percentile(col, [1 / 3, 2 / 3]).alias("_e")).select(
+            *by, F.col("_e")[0].alias("q0"), F.col("_e")[1].alias("q1"))
+    else:
+        edges = exact_quantiles(values, col, by, [1 / 3, 2 / 3])
     return values.join(edges, by).withColumn("tier", tier_of(F.col(col), F.col("q0"), F.col("q1"))).drop("q0", "q1")
 
 
@@ -134,7 +142,8 @@ def cohort_box_stats(pw: DataFrame, position: str = "G", tier: str = "high", pre
     members = top_entities(pw, "min", presence).where(F.col("position") == position)
     rows = cohort_filter(pw, members)
     prices = rows.groupBy("season_id", "slug").agg(F.avg("cr").alias("avg_cr")).where(F.col("avg_cr").isNotNull())
-    tiered = quantile_tiers(prices, "avg_cr", ["season_id"]).where(F.col("tier") == tier)
+    # The cohort holds at most ``presence`` players per season, so plain percentiles suffice.
+    tiered = quantile_tiers(prices, "avg_cr", ["season_id"], small_groups=True).where(F.col("tier") == tier)
     w = Window.partitionBy("season_id").orderBy(F.col("avg_cr").desc(), F.col("slug"))
     chosen = tiered.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_players).select("season_id", "slug")
     cohort = rows.join(chosen, ["season_id", "slug"], "left_semi")
