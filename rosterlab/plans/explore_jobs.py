@@ -1,4 +1,4 @@
-"""Exploration jobs over the player-week fact table, with reference SQL where SQL can state them."""
+"""Exploration jobs over the player-week fact table, with expected-result SQL where SQL can state them."""
 
 from __future__ import annotations
 
@@ -70,7 +70,7 @@ def season_overview(spark: SparkSession, root: str) -> DataFrame:
     return X.season_overview(comps, games, build_player_weeks(spark, root), table)
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _TOP_SQL = """
 , means AS (

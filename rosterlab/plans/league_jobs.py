@@ -58,7 +58,7 @@ def league_table_ranked(spark: SparkSession, root: str) -> DataFrame:
     return league.league_table_ranked(table, read_table(spark, root, "competitions"))
 
 
-# Reference SQL (DuckDB) for the league jobs, over views named like the tables.
+# Expected-result SQL (DuckDB) for the league jobs, over views named like the tables.
 
 CURRENT_GAMES_SQL = """
 cur AS (

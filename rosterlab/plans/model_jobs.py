@@ -65,7 +65,7 @@ def yeo_johnson(spark: SparkSession, root: str) -> DataFrame:
     return ST.yeo_johnson(build_player_weeks(spark, root), KEY)
 
 
-# Reference SQL (DuckDB) for the jobs that SQL can state.
+# Expected-result SQL (DuckDB) for the jobs that SQL can state.
 
 WALK_FORWARD_FOLDS_SQL = "WITH " + PLAYER_WEEKS_SQL + """
 , wk AS (SELECT season_id, week, count(*) AS n FROM pw GROUP BY 1, 2)

@@ -138,7 +138,7 @@ def design_matrix(spark: SparkSession, root: str) -> DataFrame:
     return features.design_matrix(feature_table(spark, root, up_to=19), drop_same_week=True)
 
 
-# Reference SQL (DuckDB) for the player-week jobs.
+# Expected-result SQL (DuckDB) for the player-week jobs.
 
 CURRENT_WEEKS_SQL = """
 cw AS (
