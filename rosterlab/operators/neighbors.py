@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterlab.operators.forecast import FEATURES, MIN_WEEKS
+from rosterlab.session import durable
 
 K = 10
 BLOCK_ROWS = 2000
@@ -169,10 +170,10 @@ def approx_knn_forecast(rows: DataFrame, k: int = K, features: Sequence[str] = F
     fcols = list(features)
     stats = rows.groupBy("season_id").agg(*[F.avg(f).alias(f"m_{f}") for f in fcols],
                                           *[F.stddev_pop(f).alias(f"s_{f}") for f in fcols])
-    z = rows.join(stats, "season_id").select(
+    z = durable(rows.join(stats, "season_id").select(
         "season_id", "slug", "week", "y", "baseline",
         *[F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}")).otherwise(0.0).alias(f) for f in fcols],
-    ).checkpoint()
+    ))
     vec = VectorAssembler(inputCols=fcols, outputCol="v").transform(z)
     lsh = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=bucket_length,
                                       numHashTables=num_tables * projections, seed=7).fit(vec)

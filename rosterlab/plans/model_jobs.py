@@ -14,6 +14,7 @@ from rosterlab.operators import neighbors as NB
 from rosterlab.operators import stages as ST
 from rosterlab.operators.players import KEY
 from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks, feature_table
+from rosterlab.session import durable
 from rosterlab.sources import runlog
 
 
@@ -158,7 +159,7 @@ def regression_model_chain(spark: SparkSession, root: str, regressor: str = "ols
 def feature_agglomeration(spark: SparkSession, root: str, n_clusters: int = 10) -> DataFrame:
     """The feature columns clustered into ten groups, each replaced by its row mean."""
     dm, nums = chain_design(spark, root)
-    out, _ = CH.feature_agglomeration(dm.select(*KEY, *nums).checkpoint(), nums, KEY, n_clusters)
+    out, _ = CH.feature_agglomeration(durable(dm.select(*KEY, *nums)), nums, KEY, n_clusters)
     return out
 
 
@@ -175,15 +176,15 @@ def walk_forward_chain(spark: SparkSession, root: str, refit_every: int = 8, reg
     once and checkpointed, so each fold only filters it.
     """
     dm, nums = chain_design(spark, root)
-    dm = dm.checkpoint()
+    dm = durable(dm)
     last = dm.agg(F.max("week")).first()[0] or 0
     parts = []
     for t in fold_starts(FC.MIN_WEEKS + 1, last, refit_every):
         model = CH.fit_chain(dm.where(F.col("week") < t), nums, CHAIN_CATEGORIES, target="target",
                              transform_target=transform_target, regressor=regressor, gbt_params=gbt_params)
         block = dm.where((F.col("week") >= t) & (F.col("week") < t + refit_every))
-        parts.append(CH.predict_chain(model, block).select(*KEY, F.col("target").alias("actual"), "pred",
-                                                           F.lit(t).alias("fold_start")).checkpoint())
+        parts.append(durable(CH.predict_chain(model, block).select(*KEY, F.col("target").alias("actual"), "pred",
+                                                                   F.lit(t).alias("fold_start"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -220,7 +221,7 @@ def boosted_params(preset: str = "lgbm", trees: int | None = None) -> dict:
 def boosted_trees_forecast(spark: SparkSession, root: str, preset: str = "lgbm", trees: int | None = 40,
                            refit_every: int = 8) -> DataFrame:
     """Walk-forward boosted-tree forecast on the form features, refitted per fold block."""
-    rows = model_rows(spark, root).checkpoint()
+    rows = durable(model_rows(spark, root))
     last = rows.agg(F.max("week")).first()[0] or 0
     params = boosted_params(preset, trees)
     vec = VectorAssembler(inputCols=FC.FEATURES, outputCol="_x")
@@ -229,7 +230,7 @@ def boosted_trees_forecast(spark: SparkSession, root: str, preset: str = "lgbm",
         train = vec.transform(rows.where((F.col("week") < t) & F.col("y").isNotNull()))
         model = GBTRegressor(featuresCol="_x", labelCol="y", predictionCol="pred", **params).fit(train)
         block = vec.transform(rows.where((F.col("week") >= t) & (F.col("week") < t + refit_every)))
-        parts.append(model.transform(block).select(*KEY, F.col("y").alias("actual"), "pred").checkpoint())
+        parts.append(durable(model.transform(block).select(*KEY, F.col("y").alias("actual"), "pred")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

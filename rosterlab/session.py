@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, so that
 # shuffle partition counts, broadcast choices and skewed joins are re-planned
@@ -52,3 +52,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="rosterlab-ckpt-")
     sc.setCheckpointDir(local)
     return local
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Used where several later steps read the same expensive rows, and where a
+    lost executor must not force a long chain of stages to be recomputed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
