@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterlab.functions.scoring import box_score_columns, safe_ratio
 from rosterlab.operators.league import game_codes
+from rosterlab.session import durable
 from rosterlab.sources.tables import MEASURES, TOTALS
 
 ID_COLUMNS = [
@@ -193,7 +194,13 @@ def with_count_rank(df: DataFrame, value: str, by: Sequence[str], name: str) ->
 
 
 def with_peer_ranks(df: DataFrame, cols: Sequence[str] = CONTRIB_STATS) -> DataFrame:
-    """All twelve peer ranks: team groups by window, week-wide groups from value counts."""
+    """All twelve peer ranks: team groups by window, week-wide groups from value counts.
+
+    The input is read by six count-and-join branches, so it is first written
+    once to the checkpoint folder (pass a narrow frame: the key, the group
+    columns and the ranked statistics) instead of being recomputed per branch.
+    """
+    df = durable(df)
     out = df.select("*", *[desc_rank(F.col(c), RANK_GROUPS[g]).alias(f"{c}_{g}") for c in cols for g in TEAM_RANK_GROUPS])
     for c in cols:
         for g, by in RANK_GROUPS.items():
