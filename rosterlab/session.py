@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,27 +39,38 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared checkpoint folder.
+    """Return the session's shared scratch folder, registered for checkpoints.
 
-    The folder named by ``spark.checkpoint.dir`` is used when the session has
-    one.  Only when it is unset (a local session, as in tests) is a fresh
-    folder created and registered for this session.
+    This is the folder named by ``spark.checkpoint.dir``, or the one the session
+    already checkpoints to.  A local session without either gets a fresh
+    temporary folder once.  A cluster session must name one, because executors
+    and driver share no local folder.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured
-    local = tempfile.mkdtemp(prefix="rosterlab-ckpt-")
-    sc.setCheckpointDir(local)
-    return local
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rosterlab-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, with its lineage cut.
+    """``df`` written to the shared scratch folder, with its lineage cut.
 
     Used where several later steps read the same expensive rows, and where a
     lost executor must not force a long chain of stages to be recomputed.
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` as a Parquet table in the shared scratch folder: smaller than a checkpoint, and columns can be pruned."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
