@@ -32,7 +32,7 @@ from rosterlab.session import stored
 LENGTH, ANCHOR = 50, 24
 
 #: Slots of the filter that tells tasks which anchors matter; its size never changes, and a full filter only costs time.
-FILTER_SLOTS = 1 << 27
+FILTER_SLOTS = 1 << 25
 
 STRINGS = "anchor long, string long, doc_id long, text_hash long, start int, size int"
 
@@ -80,10 +80,10 @@ def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, singl
 
 
 def anchor_filter(found: DataFrame) -> np.ndarray:
-    """The column ``anchor`` as a bit per filter slot, gathered as at most 2**21 words of 64 bits."""
+    """The column ``anchor`` as a bit per filter slot, gathered as at most 2**19 words of 64 bits."""
     slot = F.col("anchor").bitwiseAND(F.lit(FILTER_SLOTS - 1))
     words = found.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast((anchor & 63) as int))")).alias("bits")).toPandas()
+        F.bit_or(F.expr("shiftleft(1L, cast((anchor & 63) as int))")).alias("bits")).toArrow()
     out = np.zeros(FILTER_SLOTS // 64, np.int64)
     out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return out.view(np.uint8)
