@@ -85,7 +85,7 @@ def anchor_filter(found: DataFrame) -> np.ndarray:
     words = found.groupBy(F.shiftright(slot, 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast((anchor & 63) as int))")).alias("bits")).toArrow()
     out = np.zeros(FILTER_SLOTS // 64, np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out.view(np.uint8)
 
 
