@@ -22,7 +22,6 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StringType
 
 from rosterlab.session import checkpoint_dir, stored
 
@@ -36,8 +35,12 @@ LEAST_REVISIT_BYTES = 0
 #: Bytes that a read may skip to reach the next wanted record, and bytes after which a range ends.
 MAX_GAP, RANGE_BYTES = 64 << 10, 8 << 20
 
+#: An archive file ends after so many bytes.
 FILE_BYTES = 1 << 30
 
+#: Level of gzip; higher ones take much longer and save little.
+COMPRESSION = 2
+
 RECORDS = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
 
 
@@ -65,7 +68,7 @@ def record(page: dict) -> bytes:
     body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (b"" if revisit else payload)
     head["Content-Length"] = len(body)
     lines = "".join(f"{name}: {value}\r\n" for name, value in head.items())
-    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + body + b"\r\n\r\n", 6, mtime=0)
+    return gzip.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + body + b"\r\n\r\n", COMPRESSION, mtime=0)
 
 
 def parse(member: bytes) -> dict:
@@ -98,6 +101,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
                         out.close()
                     file, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = fs.open_output_stream(f"{path}/{file}", compression=None)
+                page["payload_digest"] = b32encode(bytes.fromhex(page["sha1"])).decode()
                 member = record(page)
                 out.write(member)
                 rows.append({"file": f"{folder}/{file}", "offset": offset, "length": len(member),
@@ -124,16 +128,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     rows = rows.join(repeated, "sha1", "left").select(
-        "page_id", "url", F.col("html").cast("binary").alias("payload"), base32("sha1").alias("payload_digest"), refers_to.alias("refers_to"))
+        "page_id", "url", F.col("html").cast("binary").alias("payload"), "sha1", refers_to.alias("refers_to"))
     return stored(rows.mapInArrow(lambda batches: _write(batches, folder), from_arrow_schema(INDEX)))
 
 
-@F.arrow_udf(StringType())
-def base32(hexadecimal: pa.Array) -> pa.Array:
-    """Hexadecimal digests as upper-case base32."""
-    return pa.array([b32encode(bytes.fromhex(x.as_py())).decode() for x in hexadecimal], pa.string())
-
-
 def ranges(index: DataFrame) -> DataFrame:
     """Merge the index rows into byte ranges: file, start, end and the records inside."""
     by_file = Window.partitionBy("file").orderBy("offset")
