@@ -212,16 +212,17 @@ def links(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     members of a key that are still apart are then compared with each other.
     """
     lead = shared.groupBy("key").agg(
-        F.max(F.struct(F.col("common") / F.col("n"), "node")).alias("lead")).select("key", F.col("lead.node").alias("a"))
-    pairs = shared.join(lead, "key").where("a <> node").select("a", F.col("node").alias("b")).distinct()
+        F.max(F.struct(F.col("common") / F.col("n"), "node", "n", "common")).alias("lead")).select(
+        "key", F.col("lead.node").alias("a"), F.col("lead.n").alias("other_n"), F.col("lead.common").alias("other_common"))
+    possible = ((100 + similarity.percent) * F.least("common", "other_common") >= similarity.percent * (F.col("n") + F.col("other_n")))
+    pairs = shared.join(lead, "key").where((F.col("a") != F.col("node")) & possible).select("a", F.col("node").alias("b")).distinct()
     found = stored(verified(pairs, sets, similarity))
     group = components(found)
     member = (shared.join(group, "node", "left").select("key", "node", "n", "common", F.coalesce("component", "node").alias("component"))
-              .join(lead, "key"))
+              .join(lead.select("key", "a"), "key"))
     apart = member.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     rest = stored(member.join(apart.select("key"), "key").where("node <> a").drop("a"))
     other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "common", "component")))
-    possible = ((100 + similarity.percent) * F.least("common", "other_common") >= similarity.percent * (F.col("n") + F.col("other_n")))
     pairs = (rest.join(other, "key").where((F.col("component") < F.col("other_component")) & possible)
              .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
     return found.unionByName(verified(pairs, sets, similarity))
