@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from rosterlab.llm.components import components
+from rosterlab.llm.filters import bit_filter, in_filter
 from rosterlab.llm.text import Block, blocks, mix, shingle_hashes
 from rosterlab.session import stored
 
@@ -136,8 +137,8 @@ def allocate(edges: np.ndarray, counts: np.ndarray, percent: int) -> Bands:
     return Bands(edges, np.array(segments), np.array(loose))
 
 
-def _index(batches: Iterator[pa.RecordBatch], similarity: Similarity, bands: Bands) -> Iterator[pa.RecordBatch]:
-    """Index rows (key, node) of every set."""
+def _index(batches: Iterator[pa.RecordBatch], similarity: Similarity, bands: Bands, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Index rows (key, node) of every set; with ``wanted``, only those whose key may be in that filter."""
     for batch in batches:
         for block in blocks(batch["text"]):
             n = len(block)
@@ -159,7 +160,11 @@ def _index(batches: Iterator[pa.RecordBatch], similarity: Similarity, bands: Ban
                 out = np.flatnonzero(segment < bands.loose[group][owner])
                 keys.append(mix(content[at[out]] - values[out] + salt[at[out]]))
                 owners.append(node[owner[out]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(owners))], ["key", "node"])
+            key, own = np.concatenate(keys), np.concatenate(owners)
+            if wanted is not None:
+                good = in_filter(key, wanted)
+                key, own = key[good], own[good]
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(own)], ["key", "node"])
 
 
 def index(docs: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,9 +181,13 @@ def index(docs: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFram
     for row in sizes.where("n_shingles > 0").groupBy(band.alias("band")).agg(F.approx_count_distinct("node").alias("n")).collect():
         counts[row["band"]] = row["n"]
     bands = allocate(edges, counts, similarity.percent)
-    keys = docs.select("text").mapInArrow(lambda batches: _index(batches, similarity, bands), "key long, node long")
-    shared = keys.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("key")
-    return stored(keys.join(shared, "key").distinct())
+
+    def keys(wanted: np.ndarray | None) -> DataFrame:
+        return docs.select("text").mapInArrow(lambda batches: _index(batches, similarity, bands, wanted), "key long, node long")
+
+    shared = keys(None).groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    shared = stored(shared.select("key"))
+    return stored(keys(bit_filter(shared)).join(shared, "key").distinct())
 
 
 def linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -26,14 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from rosterlab.llm.filters import bit_filter, in_filter
 from rosterlab.llm.text import Block, blocks, mix
 from rosterlab.session import stored
 
 LENGTH, ANCHOR = 50, 24
 
-#: Slots of the filter that tells tasks which anchors matter; its size never changes, and a full filter only costs time.
-FILTER_SLOTS = 1 << 25
-
 STRINGS = "anchor long, string long, doc_id long, text_hash long, start int, size int"
 
 
@@ -67,8 +65,7 @@ def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, singl
                 first = np.flatnonzero(new)
                 size = np.diff(np.concatenate((first, [len(starts)]))) - 1 + LENGTH
             if wanted is not None:
-                slot = (anchor[first] % np.uint64(FILTER_SLOTS)).astype(np.int64)
-                good = wanted[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+                good = in_filter(anchor[first], wanted)
                 first, size = first[good], size[good]
             at, row = starts[first], rows[first]
             string = mix(block.hashes(at, at + size) + size.astype(np.uint64))
@@ -79,16 +76,6 @@ def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, singl
             ], ["anchor", "string", "doc_id", "text_hash", "start", "size"])
 
 
-def anchor_filter(found: DataFrame) -> np.ndarray:
-    """The column ``anchor`` as a bit per filter slot, gathered as at most 2**19 words of 64 bits."""
-    slot = F.col("anchor").bitwiseAND(F.lit(FILTER_SLOTS - 1))
-    words = found.groupBy(F.shiftright(slot, 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast((anchor & 63) as int))")).alias("bits")).toArrow()
-    out = np.zeros(FILTER_SLOTS // 64, np.int64)
-    out[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return out.view(np.uint8)
-
-
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, size) of strings that start in an earlier document as well; they may overlap."""
     texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
@@ -101,9 +88,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         return found.join(first, "string").where("doc_id > first").select("doc_id", "text_hash", "start", "size")
 
     shared = strings(None, False).groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    stretches = stored(strings(anchor_filter(shared), False))
+    stretches = stored(strings(bit_filter(shared.select("anchor")), False))
     edges = stretches.groupBy("anchor").agg(F.min("string").alias("a"), F.max("string").alias("b")).where("a < b")
-    return stored(later(stretches)).unionByName(stored(later(strings(anchor_filter(edges), True))))
+    return stored(later(stretches)).unionByName(stored(later(strings(bit_filter(edges.select("anchor")), True))))
 
 
 RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
