@@ -1,6 +1,6 @@
 """Vectorised views of text columns: blocks of UTF-8 bytes, words, and 64-bit hashes of spans.
 
-Tasks work on blocks of about a megabyte, so their memory does not follow the
+Tasks work on blocks of a quarter megabyte, so their memory does not follow the
 number of rows in an Arrow batch.  A document longer than that is a block of
 its own.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: The bytes that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
