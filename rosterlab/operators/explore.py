@@ -8,6 +8,7 @@ a ``row_number`` filter that Spark turns into a per-partition group limit.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -244,9 +245,10 @@ def holdout_split(pw: DataFrame, seed: int = 42, test: float = 0.2) -> DataFrame
     sizes = sided.groupBy(*grp).agg(
         F.sum(F.when(F.col("side") == "train", 1).otherwise(0)).cast("bigint").alias("n_group_train"),
         F.sum(F.when(F.col("side") == "test", 1).otherwise(0)).cast("bigint").alias("n_group_test"),
-    )
-    return sided.join(sizes, grp, "left").select(
-        "season_id", "slug", "week", "position", "side", "n_group_train", "n_group_test"
+    ).withColumnsRenamed({c: f"_{c}" for c in grp})
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in grp))  # rows without a position are a group too
+    return sided.join(sizes, same, "left").select(
+        *sided.columns, "n_group_train", "n_group_test"
     )
 
 

@@ -139,9 +139,9 @@ CHAIN_CATEGORIES = ["team_code", "slug"]
 TRAIN_UP_TO = 19
 
 
-def chain_design(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """The design matrix (all feature families) and its numeric feature columns."""
-    dm = features.design_matrix(feature_table(spark, root), drop_same_week=False)
+def chain_design(spark: SparkSession, root: str, drop_same_week: bool = True) -> tuple[DataFrame, list[str]]:
+    """The design matrix and its numeric feature columns, without those that describe the week to predict."""
+    dm = features.design_matrix(feature_table(spark, root), drop_same_week=drop_same_week)
     nums = [c for c in dm.columns if any(s in c for s in features.FAMILY_SUFFIXES)]
     return dm, nums
 
@@ -151,14 +151,14 @@ def regression_model_chain(spark: SparkSession, root: str, regressor: str = "ols
     """Fit the chain on weeks up to 19 of every season and predict the later weeks."""
     dm, nums = chain_design(spark, root)
     model = CH.fit_chain(dm.where(F.col("week") <= TRAIN_UP_TO), nums, CHAIN_CATEGORIES, target="target",
-                         transform_target=transform_target, regressor=regressor)
+                         transform_target=transform_target, regressor=regressor, scope=["season_id"])
     test = dm.where(F.col("week") > TRAIN_UP_TO)
     return CH.predict_chain(model, test).select(*KEY, F.col("target").alias("actual"), "pred")
 
 
 def feature_agglomeration(spark: SparkSession, root: str, n_clusters: int = 10) -> DataFrame:
     """The feature columns clustered into ten groups, each replaced by its row mean."""
-    dm, nums = chain_design(spark, root)
+    dm, nums = chain_design(spark, root, drop_same_week=False)
     out, _ = CH.feature_agglomeration(durable(dm.select(*KEY, *nums)), nums, KEY, n_clusters)
     return out
 
@@ -181,7 +181,8 @@ def walk_forward_chain(spark: SparkSession, root: str, refit_every: int = 8, reg
     parts = []
     for t in fold_starts(FC.MIN_WEEKS + 1, last, refit_every):
         model = CH.fit_chain(dm.where(F.col("week") < t), nums, CHAIN_CATEGORIES, target="target",
-                             transform_target=transform_target, regressor=regressor, gbt_params=gbt_params)
+                             transform_target=transform_target, regressor=regressor, gbt_params=gbt_params,
+                             scope=["season_id"])
         block = dm.where((F.col("week") >= t) & (F.col("week") < t + refit_every))
         parts.append(durable(CH.predict_chain(model, block).select(*KEY, F.col("target").alias("actual"), "pred",
                                                                    F.lit(t).alias("fold_start"))))

@@ -123,8 +123,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one landed table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one landed table from ``root`` with its declared schema.
+
+    The columns are checked against the files' own, because a declared column
+    that a file lacks would otherwise be read as nulls.
+    """
+    path = table_path(root, name)
+    missing = set(SCHEMAS[name].names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"missing required columns: {sorted(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

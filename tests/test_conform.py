@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterlab.operators import explore
 from rosterlab.operators import players as P
+from rosterlab.plans import player_jobs
 from rosterlab.sources.tables import read_csv, read_table
 
 
@@ -43,3 +45,15 @@ def test_csv_scan_round_trip(spark, root_small):
     back = read_csv(spark, path, schema)
     assert back.exceptAll(leagues).count() == 0 and leagues.exceptAll(back).count() == 0
     assert read_csv(spark, path).count() == leagues.count()
+
+
+def test_missing_column_fails(spark, root_small, tmp_path):
+    read_table(spark, root_small, "player_week_stats").drop("pts").write.parquet(str(tmp_path / "player_week_stats.parquet"))
+    with pytest.raises(ValueError, match="pts"):
+        player_jobs.schema_conform(spark, str(tmp_path))
+
+
+def test_holdout_counts_rows_without_position(spark):
+    rows = spark.createDataFrame([(1, f"p{i}", 1, None) for i in range(30)], "season_id long, slug string, week int, position string")
+    out = explore.holdout_split(rows).collect()
+    assert len(out) == 30 and all(r.n_group_train + r.n_group_test == 30 for r in out)
