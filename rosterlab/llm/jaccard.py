@@ -191,16 +191,24 @@ def index(docs: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFram
 
 
 def linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that can have a link, with their size ``n`` and how many of their shingles another set has (``common``).
+    """The sets that can have a link, with their size ``n`` and how many of their shingles another set may have (``common``).
 
     This drops what only shares a common passage with others, and edited copies
-    that have drifted too far from all others, before they form any pair.
+    that have drifted too far from all others, before they form any pair.  The
+    count comes from a bit filter, so it is never too small and loses no link.
     """
-    each = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    each = sets.select("node", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    enough = (each.join(shared.select("shingle"), "shingle").groupBy("node", "n").agg(F.count("*").alias("common"))
-              .where(F.col("common") * 100 >= F.col("n") * similarity.percent))
-    return sets.join(enough.distinct(), "node")
+    bits = bit_filter(shared.select("shingle"))
+
+    @F.arrow_udf(LongType())
+    def common(shingles: pa.Array) -> pa.Array:
+        found = in_filter(shingles.flatten().to_numpy().view(np.uint64), bits)
+        ends = np.concatenate(([0], np.cumsum(shingles.value_lengths().to_numpy())))
+        return pa.array(np.diff(np.concatenate(([0], np.cumsum(found)))[ends]))
+
+    return (sets.withColumn("n", F.size("shingles")).withColumn("common", common("shingles"))
+            .where(F.col("common") * 100 >= F.col("n") * similarity.percent))
 
 
 def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
