@@ -7,7 +7,8 @@ so positions are grouped first.  The anchor of a 50-byte string is its
 neighbouring strings mostly share theirs.  A run of strings with one anchor is
 handled as one stretch:
 
-1. Anchors that only one document has rule out their stretches.
+1. Anchors that only one document has rule out their stretches.  For this the
+   anchors travel packed, four bytes each, in groups small enough for one task.
 2. A stretch that an earlier document has in full is removed in full.
 3. Single 50-byte strings are compared only where different stretches share an
    anchor, which is at the edges of repeated passages.
@@ -32,6 +33,9 @@ from rosterlab.session import stored
 
 LENGTH, ANCHOR = 50, 24
 
+#: Bytes of text per group of packed anchors, the least number of groups, and the blocks that a task packs together.
+GROUP_BYTES, LEAST_GROUPS, BLOCKS = 1 << 24, 1 << 10, 32
+
 STRINGS = "anchor long, string long, doc_id long, text_hash long, start int, size int"
 
 
@@ -51,8 +55,8 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return starts[inside], least[inside]
 
 
-def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, single: bool) -> Iterator[pa.RecordBatch]:
-    """Stretches of every text, or single strings with ``single``; with ``wanted``, only those whose anchor is set."""
+def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, single: bool) -> Iterator[pa.RecordBatch]:
+    """Stretches of every text, or single strings with ``single``, whose anchor is in the filter ``wanted``."""
     for batch in batches:
         doc_ids, hashes = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
         for block in blocks(batch["text"]):
@@ -64,9 +68,8 @@ def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, singl
                 new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1])))[: len(starts)]
                 first = np.flatnonzero(new)
                 size = np.diff(np.concatenate((first, [len(starts)]))) - 1 + LENGTH
-            if wanted is not None:
-                good = in_filter(anchor[first], wanted)
-                first, size = first[good], size[good]
+            good = in_filter(anchor[first], wanted)
+            first, size = first[good], size[good]
             at, row = starts[first], rows[first]
             string = mix(block.hashes(at, at + size) + size.astype(np.uint64))
             yield pa.RecordBatch.from_arrays([
@@ -76,19 +79,59 @@ def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None, singl
             ], ["anchor", "string", "doc_id", "text_hash", "start", "size"])
 
 
+def _packed(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+    """Distinct anchors of every text, grouped by their upper ``bits`` and packed as their lower 32 bits."""
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        anchor = np.sort(np.concatenate(parts))
+        group = (anchor >> np.uint64(64 - bits)).astype(np.int64)
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        ends = np.append(first, len(anchor)).astype(np.int32) * 4
+        low = anchor.astype(np.uint32)
+        values = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(low)])
+        return pa.RecordBatch.from_arrays([pa.array(group[first]), values], ["group", "anchors"])
+
+    parts = []
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            starts, anchor = anchors(block)
+            rows = block.rows_of(starts)
+            order = np.lexsort((anchor, rows))
+            anchor, rows = anchor[order], rows[order]
+            parts.append(anchor[(np.diff(anchor, prepend=~anchor[:1]) != 0) | (np.diff(rows, prepend=rows[:1]) != 0)])
+            if len(parts) == BLOCKS:
+                yield packed(parts)
+                parts = []
+    if parts:
+        yield packed(parts)
+
+
+def _in_several(group: pa.Table) -> pa.Table:
+    """The packed anchors of a group that more than one text has."""
+    anchor = np.sort(np.concatenate([np.frombuffer(a.as_buffer(), np.uint32) for a in group["anchors"]]))
+    again = anchor[1:][anchor[1:] == anchor[:-1]]
+    return pa.table({"anchor": np.unique(again).astype(np.int64)})
+
+
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """The lower 32 bits of all anchors that more than one row has; a few others can be among them."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (max(LEAST_GROUPS, size // GROUP_BYTES) - 1).bit_length()
+    packed = texts.select("text").mapInArrow(lambda batches: _packed(batches, bits), "group long, anchors binary")
+    return packed.groupBy("group").applyInArrow(_in_several, "anchor long")
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, size) of strings that start in an earlier document as well; they may overlap."""
     texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
-    def strings(wanted: np.ndarray | None, single: bool) -> DataFrame:
+    def strings(wanted: np.ndarray, single: bool) -> DataFrame:
         return texts.mapInArrow(lambda batches: _strings(batches, wanted, single), STRINGS)
 
     def later(found: DataFrame) -> DataFrame:
         first = found.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
         return found.join(first, "string").where("doc_id > first").select("doc_id", "text_hash", "start", "size")
 
-    shared = strings(None, False).groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    stretches = stored(strings(bit_filter(shared.select("anchor")), False))
+    stretches = stored(strings(bit_filter(shared_anchors(texts)), False))
     edges = stretches.groupBy("anchor").agg(F.min("string").alias("a"), F.max("string").alias("b")).where("a < b")
     return stored(later(stretches)).unionByName(stored(later(strings(bit_filter(edges.select("anchor")), True))))
 
