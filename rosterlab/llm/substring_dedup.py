@@ -11,7 +11,8 @@ handled as one stretch:
    anchors travel packed, four bytes each, in groups small enough for one task.
 2. A stretch that an earlier document has in full is removed in full.
 3. Single 50-byte strings are compared only where different stretches share an
-   anchor, which is at the edges of repeated passages.
+   anchor, which is at the edges of repeated passages.  Only the first document
+   with a stretch takes part: later ones lose it whole and add no earlier string.
 
 Every step keeps one smallest key per string, so a passage that a third of all
 documents share is never gathered in one place.
@@ -55,23 +56,29 @@ def anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return starts[inside], least[inside]
 
 
-def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, single: bool) -> Iterator[pa.RecordBatch]:
-    """Stretches of every text, or single strings with ``single``, whose anchor is in the filter ``wanted``."""
+def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, open_ends: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Stretches of every text whose anchor is in the filter ``wanted``.
+
+    With ``open_ends``, the single strings of those stretches that are in that filter with their document.
+    """
     for batch in batches:
         doc_ids, hashes = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
         for block in blocks(batch["text"]):
             starts, anchor = anchors(block)
             rows = block.rows_of(starts)
-            if single:
-                first, size = np.arange(len(starts)), np.full(len(starts), LENGTH)
-            else:
-                new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1])))[: len(starts)]
-                first = np.flatnonzero(new)
-                size = np.diff(np.concatenate((first, [len(starts)]))) - 1 + LENGTH
+            new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1])))[: len(starts)]
+            first = np.flatnonzero(new)
+            size = np.diff(np.concatenate((first, [len(starts)]))) - 1 + LENGTH
             good = in_filter(anchor[first], wanted)
             first, size = first[good], size[good]
+            string = mix(block.hashes(starts[first], starts[first] + size) + size.astype(np.uint64))
+            if open_ends is not None:
+                good = in_filter(string ^ doc_ids[block.first + rows[first]].astype(np.uint64), open_ends)
+                first, many = first[good], size[good] - LENGTH + 1
+                first = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
+                size = np.full(len(first), LENGTH)
+                string = mix(block.hashes(starts[first], starts[first] + LENGTH))
             at, row = starts[first], rows[first]
-            string = mix(block.hashes(at, at + size) + size.astype(np.uint64))
             yield pa.RecordBatch.from_arrays([
                 pa.array(anchor[first].view(np.int64)), pa.array(string.view(np.int64)),
                 pa.array(doc_ids[block.first + row], pa.int64()), pa.array(hashes[block.first + row], pa.int64()),
@@ -124,16 +131,23 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, start, size) of strings that start in an earlier document as well; they may overlap."""
     texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
-    def strings(wanted: np.ndarray, single: bool) -> DataFrame:
-        return texts.mapInArrow(lambda batches: _strings(batches, wanted, single), STRINGS)
+    def strings(wanted: np.ndarray, open_ends: np.ndarray | None = None) -> DataFrame:
+        return texts.mapInArrow(lambda batches: _strings(batches, wanted, open_ends), STRINGS)
+
+    def firsts(found: DataFrame, *keys: str) -> DataFrame:
+        return found.groupBy("string", *keys).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
 
-    def later(found: DataFrame) -> DataFrame:
-        first = found.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        return found.join(first, "string").where("doc_id > first").select("doc_id", "text_hash", "start", "size")
+    def later(found: DataFrame, first: DataFrame) -> DataFrame:
+        repeated = first.where("first < last").select("string", "first")
+        return stored(found.join(repeated, "string").where("doc_id > first").select("doc_id", "text_hash", "start", "size"))
 
-    stretches = stored(strings(bit_filter(shared_anchors(texts)), False))
-    edges = stretches.groupBy("anchor").agg(F.min("string").alias("a"), F.max("string").alias("b")).where("a < b")
-    return stored(later(stretches)).unionByName(stored(later(strings(bit_filter(edges.select("anchor")), True))))
+    wanted = bit_filter(shared_anchors(texts))
+    stretches = stored(strings(wanted))
+    distinct = stored(firsts(stretches, "anchor"))
+    several = distinct.groupBy("anchor").agg(F.min("string").alias("a"), F.max("string").alias("b")).where("a < b")
+    open_ends = distinct.join(several, "anchor").select(F.col("string").bitwiseXOR(F.col("first")))
+    singles = stored(strings(wanted, bit_filter(open_ends.toDF("key"))))
+    return later(stretches, distinct).unionByName(later(singles, firsts(singles)))
 
 
 RESULT = StructType([StructField("n_bytes", LongType()), StructField("n_removed", LongType()),
