@@ -72,7 +72,7 @@ def season_overview(spark: SparkSession, root: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB).
 
-_TOP_SQL = """
+TOP_PLAYERS_CTE = """
 , means AS (
   SELECT season_id, position, slug, avg("min") AS mean_min FROM pw WHERE position IS NOT NULL
   GROUP BY 1, 2, 3 HAVING avg("min") IS NOT NULL
@@ -84,9 +84,9 @@ top AS (
 )
 """
 
-TOP_ENTITIES_SQL = "WITH " + PLAYER_WEEKS_SQL + _TOP_SQL + "SELECT season_id, position, slug, mean_min, rank FROM top"
+TOP_ENTITIES_SQL = "WITH " + PLAYER_WEEKS_SQL + TOP_PLAYERS_CTE + "SELECT season_id, position, slug, mean_min, rank FROM top"
 
-COHORT_FILTER_SQL = "WITH " + PLAYER_WEEKS_SQL + _TOP_SQL + """
+COHORT_FILTER_SQL = "WITH " + PLAYER_WEEKS_SQL + TOP_PLAYERS_CTE + """
 SELECT pw.season_id, pw.slug, pw.week, pw.position, pw."min", pw.valuation
 FROM pw SEMI JOIN top ON top.season_id = pw.season_id AND top.position = pw.position AND top.slug = pw.slug
 """
@@ -113,7 +113,7 @@ SELECT p.season_id, slug, avg_cr,
 FROM p JOIN e ON e.season_id = p.season_id
 """
 
-COHORT_BOX_STATS_SQL = "WITH " + PLAYER_WEEKS_SQL + _TOP_SQL + """
+COHORT_BOX_STATS_SQL = "WITH " + PLAYER_WEEKS_SQL + TOP_PLAYERS_CTE + """
 , rows AS (SELECT pw.* FROM pw SEMI JOIN top ON top.season_id = pw.season_id AND top.position = pw.position
            AND top.slug = pw.slug WHERE pw.position = 'G'),
 p AS (SELECT season_id, slug, avg(cr) AS avg_cr FROM rows GROUP BY 1, 2 HAVING avg(cr) IS NOT NULL),

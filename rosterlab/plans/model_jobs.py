@@ -14,7 +14,7 @@ from rosterlab.operators import neighbors as NB
 from rosterlab.operators import stages as ST
 from rosterlab.operators.players import KEY
 from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks, feature_table
-from rosterlab.session import durable
+from rosterlab.session import durable, run_folder
 from rosterlab.sources import runlog
 
 
@@ -136,7 +136,8 @@ def approx_knn_forecast(spark: SparkSession, root: str) -> DataFrame:
 # The full regression chain over the 65 feature columns, with team and player encodings.
 
 CHAIN_CATEGORIES = ["team_code", "slug"]
-TRAIN_UP_TO = 19
+#: The share of each season's weeks that a single fit trains on.
+TRAIN_SHARE = 0.8
 
 
 def chain_design(spark: SparkSession, root: str, drop_same_week: bool = True) -> tuple[DataFrame, list[str]]:
@@ -148,11 +149,13 @@ def chain_design(spark: SparkSession, root: str, drop_same_week: bool = True) ->
 
 def regression_model_chain(spark: SparkSession, root: str, regressor: str = "ols",
                            transform_target: bool = True) -> DataFrame:
-    """Fit the chain on weeks up to 19 of every season and predict the later weeks."""
+    """Fit the chain on the first four fifths of every season's weeks and predict the others."""
     dm, nums = chain_design(spark, root)
-    model = CH.fit_chain(dm.where(F.col("week") <= TRAIN_UP_TO), nums, CHAIN_CATEGORIES, target="target",
+    last = dm.groupBy("season_id").agg((F.max("week") * TRAIN_SHARE).alias("train_up_to"))
+    dm = durable(dm.join(last, "season_id"))
+    model = CH.fit_chain(dm.where(F.col("week") <= F.col("train_up_to")), nums, CHAIN_CATEGORIES, target="target",
                          transform_target=transform_target, regressor=regressor, scope=["season_id"])
-    test = dm.where(F.col("week") > TRAIN_UP_TO)
+    test = dm.where(F.col("week") > F.col("train_up_to"))
     return CH.predict_chain(model, test).select(*KEY, F.col("target").alias("actual"), "pred")
 
 
@@ -167,9 +170,9 @@ def fold_starts(first: int, last: int, every: int) -> list[int]:
     return list(range(first, last + 1, every))
 
 
-def walk_forward_chain(spark: SparkSession, root: str, refit_every: int = 8, regressor: str = "ols",
+def walk_forward_chain(spark: SparkSession, root: str, refit_every: int = 1, regressor: str = "ols",
                        transform_target: bool = True, gbt_params: dict | None = None) -> DataFrame:
-    """Refit the whole chain per fold block and predict the block's weeks.
+    """Refit the whole chain for every test week, or for every block of ``refit_every`` weeks, and predict them.
 
     A fold starting at week t trains on every season's weeks before t and
     predicts weeks t .. t + refit_every - 1.  The design matrix is computed
@@ -193,7 +196,10 @@ def walk_forward_chain(spark: SparkSession, root: str, refit_every: int = 8, reg
 
 
 def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
-    return walk_forward_chain(spark, root)
+    """Publish the walk-forward predictions in a new folder, log the run, and return what the log names as latest."""
+    run = run_folder(spark, "predictions")
+    write_predictions(spark, root, run, f"{run}/data_log")
+    return runlog.read_latest(spark, f"{run}/data_log", "predictions")
 
 
 def write_predictions(spark: SparkSession, root: str, out_root: str, log_path: str) -> str:
@@ -219,9 +225,9 @@ def boosted_params(preset: str = "lgbm", trees: int | None = None) -> dict:
     return params
 
 
-def boosted_trees_forecast(spark: SparkSession, root: str, preset: str = "lgbm", trees: int | None = 40,
-                           refit_every: int = 8) -> DataFrame:
-    """Walk-forward boosted-tree forecast on the form features, refitted per fold block."""
+def boosted_trees_forecast(spark: SparkSession, root: str, preset: str = "lgbm", trees: int | None = None,
+                           refit_every: int = 1) -> DataFrame:
+    """Walk-forward boosted-tree forecast on the form features, refitted for every test week, or every ``refit_every`` weeks."""
     rows = durable(model_rows(spark, root))
     last = rows.agg(F.max("week")).first()[0] or 0
     params = boosted_params(preset, trees)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterlab.operators import current, features, league
 from rosterlab.operators import players as P
 from rosterlab.plans.league_jobs import CURRENT_GAMES_SQL
+from rosterlab.session import run_folder
 from rosterlab.sources import ingest, runlog
 from rosterlab.sources.tables import MEASURES, read_table
 
@@ -44,7 +45,8 @@ def game_context(spark: SparkSession, root: str, pw: DataFrame, up_to: int | Non
 
 
 def schema_conform(spark: SparkSession, root: str) -> DataFrame:
-    return P.schema_conform(read_table(spark, root, "player_week_stats"))
+    """Write the conformed raw player weeks to a new table and return it; a bad cast fails the write."""
+    return ingest.landed(P.schema_conform(read_table(spark, root, "player_week_stats")), run_folder(spark, "conformed"))
 
 
 def panel_slice(spark: SparkSession, root: str, up_to: int = 19) -> DataFrame:
@@ -53,7 +55,8 @@ def panel_slice(spark: SparkSession, root: str, up_to: int = 19) -> DataFrame:
 
 
 def player_weeks_build(spark: SparkSession, root: str) -> DataFrame:
-    return build_player_weeks(spark, root)
+    """Write the player-week fact table, partitioned by season, and return it."""
+    return ingest.landed(build_player_weeks(spark, root), run_folder(spark, "player_weeks"))
 
 
 def box_score_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -301,7 +304,7 @@ SELECT season_id, slug, week, valuation, cr, valuation / nullif(cr, 0) AS valuat
 FEATURE_ORDER = ["season_id", "week", "team_name", "position", "slug"]
 
 
-def feature_table_build(spark: SparkSession, root: str, up_to: int = 19) -> DataFrame:
+def sorted_features(spark: SparkSession, root: str, up_to: int = 19) -> DataFrame:
     """The 113-column feature table of weeks up to ``up_to``, sorted by season, week, team, position, player.
 
     The sort is a range-partitioned global sort, so writing it keeps the
@@ -312,12 +315,19 @@ def feature_table_build(spark: SparkSession, root: str, up_to: int = 19) -> Data
 
 def write_feature_table(spark: SparkSession, root: str, out_root: str, log_path: str, up_to: int = 19) -> str:
     """Publish the feature table under a new run tag and commit the tag in the log."""
-    return runlog.publish(spark, feature_table_build(spark, root, up_to), out_root, "features", log_path)
+    return runlog.publish(spark, sorted_features(spark, root, up_to), out_root, "features", log_path)
+
+
+def feature_table_build(spark: SparkSession, root: str, up_to: int = 19) -> DataFrame:
+    """Publish the feature table in a new folder, log the run, and return what the log names as latest."""
+    run = run_folder(spark, "features")
+    write_feature_table(spark, root, run, f"{run}/data_log", up_to)
+    return runlog.read_latest(spark, f"{run}/data_log", "features")
 
 
 def write_conformed(spark: SparkSession, root: str, path: str) -> None:
     """Write the conformed raw player weeks, partitioned by season; a bad cast fails the write."""
-    ingest.write_partitioned(schema_conform(spark, root), path)
+    ingest.write_partitioned(P.schema_conform(read_table(spark, root, "player_week_stats")), path)
 
 
 def write_player_weeks(spark: SparkSession, root: str, path: str) -> None:

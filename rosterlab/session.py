@@ -59,6 +59,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A folder for one run of a job's output, new each time, under the shared scratch folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}/{uuid.uuid4().hex}"
+
+
 def durable(df: DataFrame) -> DataFrame:
     """``df`` written to the shared scratch folder, with its lineage cut.
 

@@ -60,7 +60,8 @@ def test_contribution_and_temporal_against_pandas(spark, root_small):
 
 def test_chain_beats_the_mean_on_held_out_weeks(spark, root_small):
     out = model_jobs.regression_model_chain(spark, root_small, transform_target=False).toPandas()
-    train = model_jobs.chain_design(spark, root_small)[0].where("week <= 19").select("target").toPandas()
+    train = model_jobs.chain_design(spark, root_small)[0].select("season_id", "week", "target").toPandas()
+    assert set(out.season_id) == set(train.season_id)
     assert len(out) > 0 and out.pred.notna().all()
     mae = (out.actual - out.pred).abs().mean()
     mean_only = (out.actual - train.target.mean()).abs().mean()
@@ -68,7 +69,7 @@ def test_chain_beats_the_mean_on_held_out_weeks(spark, root_small):
 
 
 def test_boosted_trees_beat_the_mean(spark, root_small):
-    out = model_jobs.boosted_trees_forecast(spark, root_small, trees=20).toPandas()
+    out = model_jobs.boosted_trees_forecast(spark, root_small, trees=20, refit_every=8).toPandas()
     rows = model_jobs.model_rows(spark, root_small).toPandas()
     assert out.pred.notna().all()
     assert (out.actual - out.pred).abs().mean() < (out.actual - rows.y.mean()).abs().mean()

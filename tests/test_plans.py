@@ -8,7 +8,7 @@ from rosterlab.plans import explore_jobs, league_jobs, model_jobs, player_jobs
 
 JVM_ONLY = [
     league_jobs.games_tidy, league_jobs.standings, league_jobs.running_standings, league_jobs.matchup_prior_standings,
-    league_jobs.league_table_ranked, player_jobs.player_weeks_build, player_jobs.peer_ranks,
+    league_jobs.league_table_ranked, player_jobs.build_player_weeks, player_jobs.peer_ranks,
     player_jobs.contribution_features, player_jobs.temporal_features, player_jobs.matchup_features,
     player_jobs.design_matrix, explore_jobs.top_entities, explore_jobs.season_overview, explore_jobs.value_picks,
     model_jobs.walk_forward_folds, model_jobs.target_encode, model_jobs.standard_scale,
