@@ -16,38 +16,39 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def runs(units: Column, size: int, least_chars: int) -> Column:
-    """(start, hash) of every run of ``size`` consecutive units with at least ``least_chars`` characters in all.
+def hashed(units: Column, start: Column, size: int | Column, place: Column) -> Column:
+    """(place, hash) of the run of ``size`` consecutive units from ``start``.  Two seeds give the hash 128 bits."""
+    return let(F.array_join(F.slice(units, start, size), "\n"), lambda run: F.struct(
+        place.alias("place"), F.xxhash64(run).alias("h1"), F.xxhash64(size if isinstance(size, Column) else F.lit(size), run).alias("h2")))
 
-    ``units`` is an array of strings.  Two seeds give the hash 128 bits.
-    """
-    def at(units: Column, i: Column) -> Column:
-        return let(F.array_join(F.slice(units, i, size), "\n"), lambda run: F.struct(
-            i.alias("start"), F.xxhash64(run).alias("h1"), F.xxhash64(F.lit(size), run).alias("h2"), F.length(run).alias("chars")))
 
+def later_repeats(docs: DataFrame, units: Column, size: int) -> DataFrame:
+    """Per document, the 1-based positions of units inside a run of ``size`` units that occurred before.
+
+    ``units`` is an array of strings.
+    """
     def every(units: Column) -> Column:
         starts = F.when(F.size(units) >= size, F.sequence(F.lit(1), F.size(units) - (size - 1)))
-        return F.transform(starts, lambda i: at(units, i))
+        return F.transform(starts, lambda i: hashed(units, i, size, i))
 
-    return F.filter(let(units, every), lambda r: r["chars"] >= least_chars)
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(let(units, every)).alias("r"))
+    return covered_later(found, lambda start: F.sequence(start, start + (size - 1)))
 
 
-def later_repeats(docs: DataFrame, units: Column, size: int, least_chars: int = 0) -> DataFrame:
-    """Per document, the 1-based positions of units inside a run that occurred before.
+def covered_later(found: DataFrame, positions: Callable[[Column], Column]) -> DataFrame:
+    """Per document, the ``positions`` of the places whose run occurred before; ``found`` has DOC and the hashed run ``r``.
 
-    Occurrences are ordered by key (null first), then position; the first one
+    Occurrences are ordered by key (null first), then place; the first one
     of each run stays.  Only the first occurrence per run is aggregated, so a
     run shared by a third of the corpus gathers nowhere; the join back to the
     occurrences is one that adaptive execution can split.
     """
-    found = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(runs(units, size, least_chars)).alias("r"))
-             .select(*DOC, "r.start", "r.h1", "r.h2"))
-    first = (found.groupBy("h1", "h2").agg(F.min(F.struct(*DOC, "start")).alias("first"), F.count("*").alias("n"))
+    found = found.select(*DOC, "r.place", "r.h1", "r.h2")
+    first = (found.groupBy("h1", "h2").agg(F.min(F.struct(*DOC, "place")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    later = found.join(first, ["h1", "h2"]).where(~F.struct(*DOC, "start").eqNullSafe(F.col("first")))
-    return (later.groupBy(*DOC).agg(F.collect_set("start").alias("starts"))
-            .select(*DOC, F.array_distinct(F.flatten(F.transform(
-                "starts", lambda s: F.sequence(s, s + (size - 1))))).alias("covered")))
+    later = found.join(first, ["h1", "h2"]).where(~F.struct(*DOC, "place").eqNullSafe(F.col("first")))
+    return (later.groupBy(*DOC).agg(F.collect_set("place").alias("places"))
+            .select(*DOC, F.array_distinct(F.flatten(F.transform("places", positions))).alias("covered")))
 
 
 def with_covered(docs: DataFrame, covered: DataFrame) -> DataFrame:

@@ -28,6 +28,17 @@ def test_repeated_passages_go(docs_of):
     assert found == {1: "Own start. " + passage, 2: "Own end.", 3: "Own text only. Nothing shared.", 4: None}
 
 
+def test_passages_of_tiny_and_of_long_sentences_go_whole(docs_of):
+    tiny = "".join(f"Go {i}. " for i in range(40))
+    long = "This one sentence " + "runs on and on " * 12 + "and ends at last. "
+    pair = "Two sentences " + "share this " * 5 + "here. And the second " + "has that " * 5 + "too. "
+    docs = docs_of((1, "First own. " + tiny + long + "Own again. " + pair), (2, tiny + "Own end."), (3, "Other. " + long + "Own close."),
+                   (4, "Else. " + pair + "Fine."), (5, "Go 1. Go 2. Go 3. Stay."), (6, "\n" * 300), (7, "\n" * 300 + "x"), (8, None))
+    found = {r["doc_id"]: r["text"] for r in sentence_dedup.drop_repeated_sentences(docs).select("doc.doc_id", "text").collect()}
+    assert [found[i] for i in range(2, 9)] == [
+        "Own end.", "Other. Own close.", "Else. Fine.", "Go 1. Go 2. Go 3. Stay.", "\n" * 300, "\n" * 300 + "x", None]
+
+
 def test_repeated_bytes_match_brute_force(docs_of, shared_texts):
     seen, expected = defaultdict(lambda: float("inf")), {}
     rows = [(k, (t or "").encode()) for k, t in shared_texts]
