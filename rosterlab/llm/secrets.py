@@ -26,8 +26,9 @@ STRONG = {
 
 #: Parts that count only together with a complementary one.
 WEAK = {
-    "identifier": re.compile(r"""\b(?:user(?:name)?|login|client_?id|account(?:_?id)?)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.A | re.I),
-    "key": re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", re.A),
+    "identifier": re.compile(
+        r"""(?<![A-Za-z0-9])(?:user(?:[_\x20]?(?:name|id))?|uid|login|client_?id|account(?:_?(?:id|name))?)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.A | re.I),
+    "key": re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}={0,2}", re.A),
     "endpoint": re.compile(r"\b(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3)://[^\s\"'<>]+", re.A | re.I),
 }
 
@@ -62,15 +63,23 @@ def strong_spans(text: str) -> list[tuple[int, str, int]]:
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 
-def near(start: int, end: int, partners: list[tuple[int, int]]) -> bool:
-    """Whether any of the sorted, non-overlapping (start, end) partners lies within the scope of a span."""
-    i = bisect_left(partners, (start, 0))
-    after = i < len(partners) and partners[i][0] - end <= SCOPE
-    return after or (i > 0 and start - partners[i - 1][1] <= SCOPE)
+def near(start: int, end: int, partners: list[tuple[int, int]], apart: bool) -> bool:
+    """Whether any of the sorted, non-overlapping (start, end) partners lies within the scope of a span.
+
+    With ``apart``, partners that overlap the span don't count.
+    """
+    before = bisect_left(partners, (start, 0)) - 1
+    after = bisect_left(partners, (end, 0)) if apart else before + 1
+    if apart and before >= 0 and partners[before][1] > start:
+        before -= 1
+    return (after < len(partners) and partners[after][0] - end <= SCOPE) or (before >= 0 and start - partners[before][1] <= SCOPE)
 
 
 def linked_spans(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """Weak candidates that have a complementary part within their scope."""
+    """Weak candidates that have a complementary part within their scope.
+
+    A key may stand inside its endpoint, but the value of an identifier is not a key to that same identifier.
+    """
     parts = {kind: [(m.start(), m.end()) for m in pattern.finditer(text)] for kind, pattern in WEAK.items()}
     if not any(parts.values()):
         return []
@@ -79,7 +88,7 @@ def linked_spans(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[in
     roles = {role: sorted(weak[role] + [(s, e) for s, kind, e in strong if ROLES[kind] == role]) for role in WEAK}
     partners = {"identifier": ["key"], "endpoint": ["key"], "key": ["identifier", "endpoint"]}
     return [(start, kind, end) for kind, spans in weak.items() for start, end in spans
-            if any(near(start, end, roles[role]) for role in partners[kind])]
+            if any(near(start, end, roles[role], "endpoint" not in (kind, role)) for role in partners[kind])]
 
 
 def joined(spans: list[tuple[int, str, int]]) -> str:

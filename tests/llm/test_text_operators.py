@@ -58,6 +58,20 @@ def test_weak_secrets_need_a_partner(docs_of):
     assert found[4]["base_spans"].startswith("assign:0:19,access:21:41,hex:42:66")
 
 
+@pytest.mark.parametrize(("text", "kinds"), [  # all credentials are made up
+    ("AWS_ACCESS_KEY_ID=AKIA" + "Q7" * 8 + "\nAWS_SECRET_ACCESS_KEY=wJa7" + "xY/z" * 9, ["access", "key"]),
+    ("DefaultEndpointsProtocol=https;AccountName=shop;AccountKey=" + "aB3/" * 21 + "aw==;EndpointSuffix=example.net", ["identifier", "key"]),
+    ("DB_USER=deploy\nDB_PASS=Zx9" + "aB3dE5gH" * 3, ["identifier", "key"]),
+    ("Server=db;User ID=deploy;Pwd=Zx9" + "aB3dE5gH" * 3, ["identifier", "key"]),
+    ("client_id=Zx9" + "aB3dE5gH" * 3, []),
+    ("value=Zx9" + "aB3dE5gH" * 3, []),
+])
+def test_unquoted_settings_and_connection_strings(text, kinds):
+    strong = secrets.strong_spans(text)
+    spans = secrets.joined(strong + secrets.linked_spans(text, strong))
+    assert [s.split(":")[0] for s in spans.split(",") if s] == kinds
+
+
 @pytest.mark.parametrize(("page", "text"), [
     (None, None), ("", ""), ("<p>a<p>b", "a\n\nb"), ("x<br>y", "x\ny"), ("<ul><li>a<li>b</ul>", "- a\n- b"),
     ("<ol start=4><li>a<li>b", "4. a\n5. b"), ("<p hidden>no</p><i style='display:none'>no</i><b>yes", "yes"),
