@@ -95,6 +95,9 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+TOM = "Tom has 12 red apples. Tom buys 7 more pears. Tom eats 3 of them. How many are left?"
+
+
 def test_changed_questions_are_found_only_if_consistent(spark, docs_of):
     item = "If Anna has 3 apples and gives 2 pounds of them to Tom, how many apples does Anna have left today?"
     changed = item.replace("Anna", "Mary").replace("Tom", "Bob").replace("3", "12").replace("pounds", "kg")
@@ -106,6 +109,21 @@ def test_changed_questions_are_found_only_if_consistent(spark, docs_of):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == 6
 
 
+@pytest.mark.parametrize(("item", "text", "held"), [
+    (TOM, TOM.replace("Tom", "Ann"), True),
+    ("Mix 2 eggs and 2 cups of flour, then bake the dough for an hour.", "Mix 3 eggs and 4 cups of flour, then bake the dough for an hour.", True),
+    (TOM + " Please give the answer as a whole number and say how you found it.",
+     TOM.replace("Tom eats", "Ann eats") + " Please give the answer as a whole number and say how you found it.", True),
+    ("What is the capital of France?", "Quiz. What is the capital of France? Paris.", True),
+    ("Add 3 5 7 9 11 13 15 17 19", "Now add 3 5 7 9 11 13 15 17 19 up.", True),
+    ("Add 3 5 7 9 11 13 15 17 19", "Now add 4 6 8 9 12 14 16 18 20 up.", False),
+    ("Visit New York", "We visit New Zealand.", False),
+])
+def test_renamed_renumbered_and_short_items(spark, docs_of, item, text, held):
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontamination.leaks(docs_of((1, text)), benchmark).count() == held
+
+
 def test_plan_covers_every_length_near_the_bound():
     lengths = np.clip(np.random.default_rng(5).lognormal(6, 1, 20_000).astype(int) + 1, 1, packing.SEQUENCE)
     counts = np.bincount(lengths, minlength=packing.SEQUENCE + 1)
