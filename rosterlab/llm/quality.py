@@ -2,11 +2,12 @@
 
 Every rule compares one measured rate of a document with a cutoff.  Labelled
 documents are split into two halves by a hash of their key.  The first half
-ranks the candidate cutoffs by how well they separate bad from good.  The
-second half certifies them: a cutoff may be used in a stratum only if the exact
-binomial test shows that it rejects at most ``risk`` of the stratum's good
-documents.  The error probability ``delta`` is divided by the number of tests
-(Bonferroni), so all chosen cutoffs hold together with probability 1 - delta.
+picks a stratum's cutoffs by how well they separate bad from good, best first.
+The second half certifies them together: the exact binomial test has to show
+that they reject at most ``risk`` of the stratum's good documents.  Cutoffs are
+added in the fixed order until a test fails, which needs no correction.  The
+error probability ``delta`` is divided by the number of strata (Bonferroni), so
+all strata hold together with probability 1 - delta.
 A stratum without enough labels to prove anything rejects nothing.
 """
 
@@ -18,11 +19,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rosterlab.llm.text import SPACE, Block, blocks, repeated, shingle_hashes, within_rows
+from rosterlab.session import stored
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
@@ -96,6 +98,22 @@ class Limits:
     cost: float = 10.0
 
 
+def planned(good: Row, bad: Row, limits: Limits, level: float) -> list[tuple[str, float]]:
+    """The cutoffs, at most one a rule and best first, that together would pass the test on the documents they are picked on."""
+    plan, spent, rules = [], 0, dict(RULES)
+    while rules:
+        gains = [(bad[f"{rule}_{i}"] / bad["n"] - limits.cost * good[f"{rule}_{i}"] / good["n"], cutoff, rule, good[f"{rule}_{i}"])
+                 for rule, (_, cutoffs) in rules.items() for i, cutoff in enumerate(cutoffs)]
+        gains = [g for g in gains if g[0] > 0 and tail(spent + g[3], good["n"], limits.risk) <= level]
+        if not gains:
+            break
+        _, cutoff, rule, lost = max(gains)
+        plan.append((rule, cutoff))
+        spent += lost
+        del rules[rule]
+    return plan
+
+
 def fit_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limits: Limits = Limits()) -> dict[str, dict[str, float]]:
     """Certified cutoffs, as rule -> stratum -> cutoff.
 
@@ -104,30 +122,37 @@ def fit_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang", limit
     count rejections per stratum, rule and cutoff.  Only strata with enough good
     documents for a proof reach Spark's driver, one row each.
     """
-    risk = limits.risk / len(RULES)
-    tests = sum(len(cutoffs) for _, cutoffs in RULES.values())
     marked = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality").distinct()
     measured = docs.select("doc_id", F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), measures("text").alias("q"))
-    rows = measured.join(marked, "doc_id").where("q.n_words > 0").withColumn("half", F.pmod(F.xxhash64("doc_id"), F.lit(2)))
+    rows = stored(measured.join(marked, "doc_id").where("q.n_words > 0").select(
+        "stratum", "quality", "q", F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")))
     counts = [F.sum((F.expr(rate) > cutoff).cast("long")).alias(f"{rule}_{i}")
               for rule, (rate, cutoffs) in RULES.items() for i, cutoff in enumerate(cutoffs)]
     sums = rows.groupBy("stratum", "half", "quality").agg(F.count("*").alias("n"), *counts)
-    least = math.log(limits.delta / tests) / math.log1p(-risk)
     parts = sums.groupBy("stratum").agg(F.collect_list(F.struct("*")).alias("parts"))  # four at most
+    least = math.log(limits.delta) / math.log1p(-limits.risk)
     provable = parts.where(F.exists("parts", lambda p: (p["half"] == 1) & (p["quality"] == 1) & (p["n"] >= least)))
     seen = {row["stratum"]: {(p["half"], p["quality"]): p for p in row["parts"]} for row in provable.collect()}
+    seen = {name: part for name, part in seen.items() if (0, 1) in part and (0, 0) in part}
+    sizes = sorted((part[1, 1]["n"] for part in seen.values()), reverse=True)
+    many = max((i for i, n in enumerate(sizes, 1) if tail(0, n, limits.risk) <= limits.delta / i), default=0)
+    if not many:
+        return {rule: {} for rule in RULES}
+    tested = sorted(seen, key=lambda name: (-seen[name][1, 1]["n"], name))[:many]
+    level = limits.delta / many
+    plans = {name: planned(seen[name][0, 1], seen[name][0, 0], limits, level) for name in tested}
+    step = F.coalesce(*(F.when((F.col("stratum") == name) & (F.expr(RULES[rule][0]) > cutoff), F.lit(i))
+                        for name, plan in plans.items() for i, (rule, cutoff) in enumerate(plan)), F.lit(len(RULES)))
+    lost = {(r["stratum"], r["step"]): r["count"] for r in rows.where("half = 1 and quality = 1").where(F.col("stratum").isin(tested))
+            .groupBy("stratum", step.alias("step")).count().collect()}
     chosen: dict[str, dict[str, float]] = {rule: {} for rule in RULES}
-    for name, part in seen.items():
-        good, bad, held = part.get((0, 1)), part.get((0, 0)), part[1, 1]
-        if not good or not bad:
-            continue
-        for rule, (_, cutoffs) in RULES.items():
-            best = 0.0
-            for i in reversed(range(len(cutoffs))):
-                key = f"{rule}_{i}"
-                gain = bad[key] / bad["n"] - limits.cost * good[key] / good["n"]
-                if gain > best and tail(held[key], held["n"], risk) <= limits.delta / (tests * len(seen)):
-                    best, chosen[rule][name] = gain, cutoffs[i]
+    for name, plan in plans.items():
+        rejections = 0
+        for i, (rule, cutoff) in enumerate(plan):
+            rejections += lost.get((name, i), 0)
+            if tail(rejections, seen[name][1, 1]["n"], limits.risk) > level:
+                break
+            chosen[rule][name] = cutoff
     return chosen
 
 

@@ -45,6 +45,13 @@ def test_cutoffs_separate_bad_from_good_only_with_enough_labels(spark, docs_of):
     assert quality.good_documents(docs_of(), labels).count() == 0
 
 
+def test_a_small_stratum_gets_cutoffs_that_hold_together(spark, docs_of):
+    good, bad = "plain words in a row " * 15, "noisy$$$ words*** in### a%%% row&&& " * 15
+    docs = docs_of(*((i, bad if i % 4 == 0 else good + str(i)) for i in range(340)))
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(340)], "doc_id long, quality int")
+    assert quality.fit_cutoffs(docs, labels)["symbols"] == {"en": 2.0}
+
+
 def test_weak_secrets_need_a_partner(docs_of):
     key = "Zx9" + "aB3dE5gH7jK" * 2  # made up
     alone, linked = f"see {key} here", f"user=deploy {key} at https://db.example.com"
