@@ -9,6 +9,8 @@ depth, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Generator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from unicodedata import east_asian_width
@@ -49,9 +51,6 @@ PARAGRAPH_END = (BLOCK - {"html", "body", "li", "dd", "dt", "tr", "thead", "tbod
 
 INVISIBLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 
-#: Elements nested deeper than this are read as siblings.
-MAX_DEPTH = 200
-
 
 @dataclass
 class Node:
@@ -72,9 +71,16 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.tags: Counter[str] = Counter()  # of the open elements, so that deep pages are not searched in vain
+
+    def end_from(self, i: int) -> None:
+        self.tags.subtract(node.tag for node in self.open[i:])
+        del self.open[i:]
 
     def close_until(self, tags: set[str], limit: set[str]) -> None:
         """End the outermost open element among ``tags``, looking no further up than ``limit``."""
+        if not any(self.tags[tag] for tag in tags):
+            return
         cut = 0
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in limit:
@@ -82,7 +88,7 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag in tags:
                 cut = i
         if cut:
-            del self.open[cut:]
+            self.end_from(cut)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
@@ -94,13 +100,16 @@ class TreeBuilder(HTMLParser):
             self.close_until({"head"}, set())
         node = Node(tag, dict(attrs))
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        if tag not in VOID:
             self.open.append(node)
+            self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.tags[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                del self.open[i:]
+                self.end_from(i)
                 return
             if self.open[i].tag == "table" and tag not in ("body", "html"):
                 return
@@ -109,6 +118,19 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(data)
 
 
+def finished(call: Generator):
+    """Result of a generator that yields the calls it waits for; the stack is a list, so pages may nest to any depth."""
+    stack, result = [call], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as end:
+            stack.pop()
+            result = end.value
+    return result
+
+
 def width(text: str) -> int:
     """Columns that a text takes in a fixed-width font."""
     return len(text) if text.isascii() else sum(2 if east_asian_width(c) in "WF" else 1 for c in text)
@@ -145,7 +167,7 @@ class Layout:
             self.lines += lines
             self.below = below
 
-    def walk(self, node: Node) -> None:
+    def walk(self, node: Node) -> Generator:
         number = int(node.attrs["start"]) if (node.attrs.get("start") or "").isdecimal() else 1
         for child in node.children:
             if isinstance(child, str):
@@ -158,7 +180,7 @@ class Layout:
                 self.text.append(child.attrs.get("alt") or "")
             elif child.tag in BLOCK:
                 self.end_line()
-                inner = block(child, self.pre)
+                inner = yield block(child, self.pre)
                 lines = inner.lines
                 if child.tag == "li" and lines:
                     lines = beside(f"{number}. " if node.tag == "ol" else "- ", lines)
@@ -168,39 +190,42 @@ class Layout:
                 apart = child.tag in APART and node.tag != "li"
                 self.add(lines, apart or inner.above and child.tag != "li", apart or inner.below and child.tag != "li")
             else:
-                self.walk(child)
+                yield self.walk(child)
 
 
-def block(node: Node, pre: bool = False) -> Layout:
+def block(node: Node, pre: bool = False) -> Generator[Generator, Layout, Layout]:
     layout = Layout(pre or node.tag == "pre")
     if node.tag == "table":
-        layout.add(table_lines(node), True, True)
+        layout.add((yield table_lines(node)), True, True)
     else:
-        layout.walk(node)
+        yield layout.walk(node)
         layout.end_line()
     return layout
 
 
-def table_lines(table: Node) -> list[str]:
+def table_lines(table: Node) -> Generator:
     """Rows of a table with their cells in aligned columns; anything else inside comes first, as a caption does."""
     rows: list[list[tuple[list[str], int]]] = []
     rest = Node("caption")
 
-    def gather(node: Node) -> None:
+    def gather(node: Node) -> Generator:
         for child in node.children:
             if isinstance(child, str):
                 rest.children.append(child)
             elif child.shown and child.tag in ("thead", "tbody", "tfoot"):
-                gather(child)
+                yield gather(child)
             elif child.shown and child.tag == "tr":
                 cells = [c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and c.shown]
                 rest.children += [c for c in child.children if isinstance(c, str) or c.tag not in ("td", "th")]
                 span = [c.attrs.get("colspan") or "" for c in cells]
-                rows.append([(block(c).lines, min(int(s), 100) if s.isdecimal() and s != "0" else 1) for c, s in zip(cells, span)])
+                row = []
+                for c, s in zip(cells, span):
+                    row.append(((yield block(c)).lines, min(int(s), 100) if s.isdecimal() and s != "0" else 1))
+                rows.append(row)
             else:
                 rest.children.append(child)
 
-    gather(table)
+    yield gather(table)
     widths: dict[int, int] = {}
     for row in rows:
         column = 0
@@ -208,7 +233,7 @@ def table_lines(table: Node) -> list[str]:
             if span == 1:
                 widths[column] = max(widths.get(column, 0), *map(width, lines or [""]))
             column += span
-    out = block(rest).lines
+    out = (yield block(rest)).lines
     for row in rows:
         for i in range(max((len(lines) for lines, _ in row), default=0)):
             line, column, edge = "", 0, 0
@@ -227,7 +252,7 @@ def render(html: str | None) -> str | None:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    return "\n".join(block(builder.root).lines)
+    return "\n".join(finished(block(builder.root)).lines)
 
 
 @F.arrow_udf(StringType())

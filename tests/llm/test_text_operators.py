@@ -84,6 +84,7 @@ def test_unquoted_settings_and_connection_strings(text, kinds):
     ("<ol start=4><li>a<li>b", "4. a\n5. b"), ("<p hidden>no</p><i style='display:none'>no</i><b>yes", "yes"),
     ("<table><tr><td>one<td>2<tr><td>three<td>4</table>", "one    2\nthree  4"), ("<pre>a  b\n c</pre>", "a  b\n c"),
     ("<script>var a='<p>'</script>a &amp; b", "a & b"), ("<div>" * 5000 + "deep", "deep"), ("a</td></p>b", "ab"),
+    ("<font>" * 3000 + "<script>var a</script><i hidden>no</i><ul><li>a<li>b</ul>" + "<table><tr><td>" * 1500 + "c", "- a\n- b\n\nc"),
 ])
 def test_page_text(page, text):
     assert html.render(page) == text
