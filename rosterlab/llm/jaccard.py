@@ -245,13 +245,8 @@ def links(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     return found.unionByName(verified(pairs, sets, similarity))
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_hash, n_shingles and component_id.
-
-    ``component_id`` is the smallest ``doc_id`` that links reach.  A document
-    without words has no links; its component is its own key.  A null key can
-    belong to a component but never names one, unless there is no other.
-    """
+def grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_hash, n_shingles, and the smallest node that links reach as ``component``."""
     sizes = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), profile(similarity)("text").alias("p"))
                    .select("doc_id", "text_hash", "p.*"))
     shared = index(docs, sizes, similarity)
@@ -263,22 +258,40 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sets = stored(linkable(sets, similarity))
     shared = stored(shared.join(sets.select("node", "n", "common").distinct(), "node"))
     group = components(links(shared, sets, similarity))
-    rows = sizes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sizes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per row of ``docs``: doc_id, text_hash, n_shingles and component_id.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach.  A document
+    without words has no links; its component is its own key.  A null key can
+    belong to a component but never names one, unless there is no other.
+    """
+    rows = grouped(docs, similarity)
     least = rows.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "component", "left").select(
         "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
 def keep_one(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each group of near-duplicates, columns unchanged.
+    """``docs`` with exactly one row of each group of near-duplicates, columns unchanged.
 
-    Rows that repeat both key and text count as one document and stay together.
+    The smallest ``doc_id`` stays (null last), then the smallest text hash, and
+    any one of the rows that agree in both.  Documents without words are no
+    duplicates of each other, but of rows with their own key and text.
     """
-    found = near_duplicates(docs, similarity).where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    gone = stored(found.select("doc_id", "text_hash").distinct())
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    keys = stored(grouped(docs, similarity).groupBy("doc_id", "text_hash", "n_shingles", "component").agg(F.count("*").alias("copies")))
+    worded = keys.where("n_shingles > 0")
+    least = worded.groupBy("component").agg(F.min(key).alias("least"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rest = keys.join(least, "component", "left").withColumn(
+        "gone", (F.col("n_shingles") > 0) & F.col("least").isNotNull() & ~key.eqNullSafe(F.col("least")))
+    rest = stored(rest.where("gone or copies > 1").select("doc_id", "text_hash", "gone"))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
     same = (F.col("hash") == F.col("text_hash")) & F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
-    return rows.join(gone, same, "left_anti").select("doc.*")
+    copied = rows.join(rest.where("not gone"), same).groupBy("doc_id", "text_hash").agg(F.first("doc").alias("doc"))
+    return rows.join(rest, same, "left_anti").select("doc.*").unionByName(copied.select("doc.*"))
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:

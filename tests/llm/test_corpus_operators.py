@@ -89,6 +89,15 @@ def test_near_duplicates_match_brute_force(docs_of, shared_texts, similarity):
     assert kept == {c for _, n, c in expected if n} | {k for k, n, _ in expected if not n}
 
 
+def test_one_row_of_each_group_stays(docs_of):
+    text = " ".join(f"t{i}" for i in range(100))
+    rows = [(1, text), (1, text), (1, text + " more"), (2, text), (None, "a b c d e f g"), (None, "a b c d e f g"), (3, ""), (3, ""), (4, None)]
+    kept = jaccard.keep_one(docs_of(*rows))
+    assert kept.columns == docs_of(*rows).columns
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert sorted(k or 0 for k, _ in found) == [0, 1, 3, 4]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = dict(map(tuple, components.components(edges).collect()))
