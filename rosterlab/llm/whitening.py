@@ -52,7 +52,7 @@ def whole_vectors(embeddings: DataFrame) -> DataFrame:
         "vec_id", F.monotonically_increasing_id().alias("row"), x.alias("x"))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Collect the task's rows in blocks."""
     part, nth, rest = TaskContext.get().partitionId(), 0, None
 
@@ -66,21 +66,22 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = pa.Table.from_batches([batch])
         rest = own if rest is None else pa.concat_tables([rest, own])
-        while len(rest) >= ROWS:
-            yield block(rest.slice(0, ROWS))
-            rest, nth = rest.slice(ROWS), nth + 1
-    if rest:
+        while len(rest) >= size:
+            yield block(rest.slice(0, size))
+            rest, nth = rest.slice(size), nth + 1
+    if rest is not None and len(rest):
         yield block(rest)
 
 
-def row_blocks(vectors: DataFrame) -> DataFrame:
-    """``vectors`` in blocks; ``fit`` marks one row of every distinct vector."""
+def row_blocks(vectors: DataFrame, size: int) -> DataFrame:
+    """``vectors`` in blocks of ``size`` rows; ``fit`` marks one row of every distinct vector."""
     n, d = vectors.agg(F.count("*"), F.max(F.size("x"))).first()
     parts = max(1, -(-n * (d or 1) * 8 // TASK_BYTES))
     hashes = [F.xxhash64("x").alias("h1"), F.xxhash64(F.lit(1), "x").alias("h2")]
     first = vectors.groupBy(*hashes).agg(F.min("row").alias("row")).select("row", F.lit(True).alias("fit"))
     marked = vectors.repartition(parts, "row").join(first.repartition(parts, "row"), "row", "left")
-    return durable(marked.select("vec_id", F.coalesce("fit", F.lit(False)).alias("fit"), "x").mapInArrow(_blocks, BLOCKS))
+    return durable(marked.select("vec_id", F.coalesce("fit", F.lit(False)).alias("fit"), "x").mapInArrow(
+        lambda batches: _blocks(batches, size), BLOCKS))
 
 
 def fit_sums(blocks: DataFrame) -> tuple[int, np.ndarray]:
@@ -97,35 +98,35 @@ def fit_sums(blocks: DataFrame) -> tuple[int, np.ndarray]:
     return (int(values[-1]), values[:-1]) if len(values) else (0, values)
 
 
-def block_matrix(blocks: DataFrame, side: int, mean: np.ndarray, fit_only: bool) -> BlockMatrix:
+def block_matrix(blocks: DataFrame, side: int, mean: np.ndarray, size: int, fit_only: bool) -> BlockMatrix:
     """The centred rows as a block matrix ``side`` blocks wide; with ``fit_only``, all but the marked rows are zero."""
     d = len(mean)
 
     def block(row):
-        values = np.zeros((ROWS, d))
+        values = np.zeros((size, d))
         own = np.frombuffer(row["x"], np.int64).reshape(-1, d) - mean
         values[: len(own)] = own * np.array(row["fit"])[:, None] if fit_only else own
         column = row["at"] // side % side if fit_only else row["at"] % side
-        return (row["at"], column), DenseMatrix(ROWS, d, values.ravel(order="F"))
+        return (row["at"], column), DenseMatrix(size, d, values.ravel(order="F"))
 
-    return BlockMatrix(blocks.rdd.map(block), ROWS, d, 0, side * d).persist(StorageLevel.MEMORY_AND_DISK)
+    return BlockMatrix(blocks.rdd.map(block), size, d, 0, side * d).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], n: int, total: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _unpacked(batches: Iterator[pa.RecordBatch], n: int, total: np.ndarray, many: int) -> Iterator[pa.RecordBatch]:
     """One row per vector, with its projections and its squared distance from the mean, times n squared."""
     for batch in batches:
         for ids, fit, x, y in zip(*(batch[c] for c in ("ids", "fit", "x", "y"))):
             x = np.frombuffer(x.as_buffer(), np.int64).reshape(len(ids), -1)
             away = n * x - total  # whole numbers wrap around, so a sum that fits is exact
             near = np.square(n * x.astype(float) - total).sum(axis=1) < 2.0**63 * (1 - 1e-9)
-            y = y.values.to_numpy().reshape(ROWS, -1)[: len(ids)]
+            y = y.values.to_numpy().reshape(-1, many)[: len(ids)]
             yield pa.RecordBatch.from_arrays([
                 ids.values, fit.values, pa.array((away * away).sum(axis=1), mask=~near),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(y) + 1) * y.shape[1], pa.int32()), pa.array(y.ravel()))],
                 ["vec_id", "fit", "deviation", "y"])
 
 
-def whitened(embeddings: DataFrame, components: int = 4) -> DataFrame:
+def whitened(embeddings: DataFrame, components: int = 4, rows_per_block: int = ROWS) -> DataFrame:
     """Every usable row of ``embeddings`` (vec_id, embedding) on the directions of most variance.
 
     One row per vector and component: vec_id, component (from 1), n (distinct
@@ -137,7 +138,7 @@ def whitened(embeddings: DataFrame, components: int = 4) -> DataFrame:
     have null values.  An empty table gives an empty result.
     """
     spark = embeddings.sparkSession
-    blocks = row_blocks(stored(whole_vectors(embeddings)))
+    blocks = row_blocks(stored(whole_vectors(embeddings)), rows_per_block)
     n, total = fit_sums(blocks)
     if not n:
         return spark.createDataFrame([], RESULT)
@@ -145,7 +146,7 @@ def whitened(embeddings: DataFrame, components: int = 4) -> DataFrame:
     blocks = blocks.select((F.col("part") * F.lit(width) + F.col("nth")).alias("at"), "ids", "fit", "x")
     side = math.isqrt(blocks.rdd.getNumPartitions() - 1) + 1
 
-    rows, fit = (block_matrix(blocks, side, mean, fit_only) for fit_only in (False, True))
+    rows, fit = (block_matrix(blocks, side, mean, rows_per_block, fit_only) for fit_only in (False, True))
     scatter = fit.transpose().multiply(rows).blocks.map(lambda b: b[1].toArray()).treeReduce(np.add)
     variance, directions = (part[..., ::-1] for part in np.linalg.eigh(scatter / n))
     sound = variance[:components] > TINY * variance[0]
@@ -155,7 +156,7 @@ def whitened(embeddings: DataFrame, components: int = 4) -> DataFrame:
     products = rows.multiply(diagonal).blocks.map(lambda b: (b[0][0], b[1].toArray().ravel().tolist()))
 
     projected = stored(blocks.join(spark.createDataFrame(products, "at int, y array<double>"), "at").mapInArrow(
-        lambda batches: _unpacked(batches, n, total), "vec_id long, fit boolean, deviation long, y array<double>"))
+        lambda batches: _unpacked(batches, n, total, len(sound)), "vec_id long, fit boolean, deviation long, y array<double>"))
     pairs = [(i, j) for i in np.flatnonzero(sound).tolist() for j in np.flatnonzero(sound).tolist() if i <= j]
     spread = projected.where("fit").agg(*(F.covar_pop(F.col("y")[i], F.col("y")[j]) for i, j in pairs)).first() if pairs else ()
     error = max((abs(value - (i == j)) for value, (i, j) in zip(spread, pairs)), default=None)
