@@ -31,7 +31,7 @@ POSITION_BITS = 30
 POSITION = (1 << POSITION_BITS) - 1
 
 #: Text that is put in order together, and the most such parts.
-PART_BYTES, MOST_PARTS = 1 << 25, 1 << 14
+PART_BYTES, MOST_PARTS = 1 << 23, 1 << 14
 
 
 def _element(place: Column, position: Column) -> Column:
