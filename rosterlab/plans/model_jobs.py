@@ -7,6 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlab.operators import calibration as CA
 from rosterlab.operators import chain as CH
 from rosterlab.operators import features
 from rosterlab.operators import forecast as FC
@@ -42,6 +43,12 @@ def running_mae(spark: SparkSession, root: str) -> DataFrame:
     return FC.running_mae(FC.weekly_mae(ols_predictions(spark, root)))
 
 
+def forecast_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often actual valuations fall inside the band that the forecast's earlier errors suggest."""
+    return CA.forecast_calibration(durable(
+        ols_predictions(spark, root).select("season_id", "week", (F.col("y") - F.col("pred")).alias("error"))))
+
+
 def residuals(spark: SparkSession, root: str) -> DataFrame:
     return FC.residuals(ols_predictions(spark, root))
 
