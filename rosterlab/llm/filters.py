@@ -1,14 +1,22 @@
-"""A bit filter of fixed size that tells tasks which 64-bit keys are worth shuffling."""
+"""A bit filter of fixed size that tells tasks which 64-bit keys are worth shuffling, and what several texts share."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterlab.llm.text import Block, blocks
+
 #: Slots of a filter, 4 MB of bits for any corpus.  A full filter costs time, never a result.
 SLOTS = 1 << 25
 
+#: Bytes of text per group of packed values, the least number of groups, and the blocks that a task packs together.
+GROUP_BYTES, LEAST_GROUPS, BLOCKS = 1 << 24, 1 << 10, 32
+
 
 def bit_filter(keys: DataFrame) -> np.ndarray:
     """The only column of ``keys``, longs, as a bit per slot; gathered as at most 2**19 words of 64 bits."""
@@ -25,3 +33,42 @@ def in_filter(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit key may be in the filter; never false for one that is."""
     slot = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
     return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
+
+
+def _packed(batches: Iterator[pa.RecordBatch], values: Callable[[Block], np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    """The values of all texts, grouped by their upper ``bits`` and packed as their lower 32 bits."""
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        value = np.sort(np.concatenate(parts))
+        group = (value >> np.uint64(64 - bits)).astype(np.int64)
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+        ends = np.append(first, len(value)).astype(np.int32) * 4
+        rows = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(value.astype(np.uint32))])
+        return pa.RecordBatch.from_arrays([pa.array(group[first]), rows], ["group", "packed"])
+
+    parts = []
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            parts.append(values(block))
+            if len(parts) == BLOCKS:
+                yield packed(parts)
+                parts = []
+    if parts:
+        yield packed(parts)
+
+
+def _in_several(group: pa.Table) -> pa.Table:
+    """The packed values of a group that occur more than once."""
+    value = np.sort(np.concatenate([np.frombuffer(a.as_buffer(), np.uint32) for a in group["packed"]]))
+    return pa.table({"value": np.unique(value[1:][value[1:] == value[:-1]]).astype(np.int64)})
+
+
+def shared_by_texts(texts: DataFrame, values: Callable[[Block], np.ndarray]) -> DataFrame:
+    """The lower 32 bits of all 64-bit ``values`` that more than one text has; a few others can be among them.
+
+    ``values`` gives the distinct values of every row of a block.  They travel
+    packed, four bytes each, in groups small enough for one task.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (max(LEAST_GROUPS, size // GROUP_BYTES) - 1).bit_length()
+    packed = texts.select("text").mapInArrow(lambda batches: _packed(batches, values, bits), "group long, packed binary")
+    return packed.groupBy("group").applyInArrow(_in_several, "value long")

@@ -19,15 +19,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from rosterlab.llm.components import components
-from rosterlab.llm.filters import bit_filter, in_filter
+from rosterlab.llm.filters import bit_filter, in_filter, shared_by_texts
 from rosterlab.llm.text import Block, blocks, mix, shingle_hashes
 from rosterlab.session import stored
 
+#: Shingles that a task indexes at once, and the members of a key that all others are compared with first.
+SHINGLES, LEADERS = 1 << 18, 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,15 +74,16 @@ def nodes(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return mix(sums(mix(shingles), owner, n)).view(np.int64)
 
 
-def profile(similarity: Similarity):
-    """Column function: size and fingerprint of each text's shingle set."""
-    @F.arrow_udf(StructType([StructField("n_shingles", LongType()), StructField("node", LongType())]))
+def profile(similarity: Similarity, shared: np.ndarray):
+    """Column function: size and fingerprint of each text's shingle set, and how many of its shingles are in the filter ``shared``."""
+    @F.arrow_udf(StructType([StructField(name, LongType()) for name in ("n_shingles", "node", "common")]))
     def sizes(texts: pa.Array) -> pa.Array:
-        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        parts = [(np.zeros(0, np.int64),) * 3]
         for block in blocks(texts):
             shingles, owner = shingle_sets(block, similarity.words)
-            parts.append((np.bincount(owner, minlength=len(block)), nodes(shingles, owner, len(block))))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["n_shingles", "node"])
+            n = len(block)
+            parts.append((np.bincount(owner, minlength=n), nodes(shingles, owner, n), np.bincount(owner[in_filter(shingles, shared)], minlength=n)))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)], ["n_shingles", "node", "common"])
     return sizes
 
 
@@ -137,18 +141,18 @@ def allocate(edges: np.ndarray, counts: np.ndarray, percent: int) -> Bands:
     return Bands(edges, np.array(segments), np.array(loose))
 
 
-def _index(batches: Iterator[pa.RecordBatch], similarity: Similarity, bands: Bands, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _index(batches: Iterator[pa.RecordBatch], bands: Bands, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Index rows (key, node) of every set; with ``wanted``, only those whose key may be in that filter."""
     for batch in batches:
-        for block in blocks(batch["text"]):
-            n = len(block)
-            shingles, owner = shingle_sets(block, similarity.words)
-            node, values = nodes(shingles, owner, n), mix(shingles)
-            sizes = np.bincount(owner, minlength=n)
-            band = np.searchsorted(bands.edges, sizes, side="right") - 1
+        lengths = batch["shingles"].value_lengths().to_numpy()
+        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(lengths) // SHINGLES)) + 1):
+            own = batch.slice(rows[0], len(rows)) if len(rows) else batch.slice(0, 0)
+            n, node, sizes = len(own), own["node"].to_numpy(), lengths[rows]
+            shingles, owner = own["shingles"].flatten().to_numpy().view(np.uint64), np.repeat(np.arange(n), sizes)
+            values, band = mix(shingles), np.searchsorted(bands.edges, sizes, side="right") - 1
             keys, owners = [], []
             for group in (band, band + 1):
-                many = np.where(sizes > 0, bands.segments[group], 0)
+                many = bands.segments[group]
                 first = np.concatenate(([0], np.cumsum(many)))
                 segment = ((shingles >> np.uint64(32)) * many[owner].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
                 at = first[owner] + segment
@@ -167,23 +171,23 @@ def _index(batches: Iterator[pa.RecordBatch], similarity: Similarity, bands: Ban
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(own)], ["key", "node"])
 
 
-def index(docs: DataFrame, sizes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keys that several different sets share: (key, node), stored.
+def index(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Keys that several of the different ``sets`` share: (key, node), stored.
 
     The sizes of all sets decide the segments.  Only their histogram per size
     band, a few hundred rows, reaches Spark's driver.
     """
-    largest = sizes.agg(F.max("n_shingles")).first()[0] or 0
+    largest = sets.agg(F.max("n")).first()[0] or 0
     edges = size_bands(largest, similarity.percent)
     bounds = F.array(*map(F.lit, edges.tolist()))
-    band = F.size(F.filter(bounds, lambda e: e <= F.col("n_shingles"))) - 1
+    band = F.size(F.filter(bounds, lambda e: e <= F.col("n"))) - 1
     counts = np.zeros(len(edges))
-    for row in sizes.where("n_shingles > 0").groupBy(band.alias("band")).agg(F.approx_count_distinct("node").alias("n")).collect():
-        counts[row["band"]] = row["n"]
+    for row in sets.groupBy(band.alias("band")).count().collect():
+        counts[row["band"]] = row["count"]
     bands = allocate(edges, counts, similarity.percent)
 
     def keys(wanted: np.ndarray | None) -> DataFrame:
-        return docs.select("text").mapInArrow(lambda batches: _index(batches, similarity, bands, wanted), "key long, node long")
+        return sets.select("node", "shingles").mapInArrow(lambda batches: _index(batches, bands, wanted), "key long, node long")
 
     shared = keys(None).groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     shared = stored(shared.select("key"))
@@ -223,42 +227,67 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 def links(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Enough verified links to connect every two nodes that any links connect.
 
-    Each key's members are first compared with the one that has most of its shingles in common with others.  Among
-    near copies that is the least edited one, so nearly all that can link at all
-    link with it, and large groups join without comparing all pairs.  Only
-    members of a key that are still apart are then compared with each other.
+    The leaders of a key are the members that have most of their shingles in
+    common with others.  Among near copies those are the least edited ones, so
+    nearly all that can link at all link with one of them.  All members are
+    compared with the first leader, those still apart from a leader with the
+    next ones, and only what is then still apart with each other.
     """
-    lead = shared.groupBy("key").agg(
-        F.max(F.struct(F.col("common") / F.col("n"), "node", "n", "common")).alias("lead")).select(
-        "key", F.col("lead.node").alias("a"), F.col("lead.n").alias("other_n"), F.col("lead.common").alias("other_common"))
+    order = Window.partitionBy("key").orderBy(F.desc(F.col("common") / F.col("n")), "node")
+    leads = stored(shared.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= LEADERS).select(
+        "key", "nth", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "common"))))
     possible = ((100 + similarity.percent) * F.least("common", "other_common") >= similarity.percent * (F.col("n") + F.col("other_n")))
-    pairs = shared.join(lead, "key").where((F.col("a") != F.col("node")) & possible).select("a", F.col("node").alias("b")).distinct()
-    found = stored(verified(pairs, sets, similarity))
-    group = components(found)
-    member = (shared.join(group, "node", "left").select("key", "node", "n", "common", F.coalesce("component", "node").alias("component"))
-              .join(lead.select("key", "a"), "key"))
-    apart = member.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    rest = stored(member.join(apart.select("key"), "key").where("node <> a").drop("a"))
-    other = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "common", "component")))
-    pairs = (rest.join(other, "key").where((F.col("component") < F.col("other_component")) & possible)
-             .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct())
-    return found.unionByName(verified(pairs, sets, similarity))
+
+    def compared(members: DataFrame, others: DataFrame) -> DataFrame:
+        pairs = members.join(others, "key").where((F.col("node") != F.col("other_node")) & possible)
+        if "component" in members.columns:
+            pairs = pairs.where(F.col("component") != F.col("other_component"))
+        pairs = pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
+        return stored(verified(pairs, sets, similarity))
+
+    def apart(found: DataFrame) -> DataFrame:
+        """Members of keys whose members are not all connected yet, with their component."""
+        members = stored(shared.join(components(found), "node", "left").withColumn("component", F.coalesce("component", "node")))
+        open_ = members.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        return stored(members.join(open_.select("key"), "key"))
+
+    found = compared(shared, leads.where("nth = 1"))
+    rest = apart(found)
+    further = leads.where("nth > 1").join(rest.select("key", F.col("node").alias("other_node"), F.col("component").alias("other_component")), ["key", "other_node"])
+    found = found.unionByName(compared(rest, further))
+    rest = apart(found)
+    others = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "common", "component")))
+    return found.unionByName(compared(rest, others.join(leads.select("key", "other_node", "nth"), ["key", "other_node"], "left_anti")))
 
 
 def grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_hash, n_shingles, and the smallest node that links reach as ``component``."""
-    sizes = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), profile(similarity)("text").alias("p"))
-                   .select("doc_id", "text_hash", "p.*"))
-    shared = index(docs, sizes, similarity)
-    wanted = stored(sizes.join(shared.select("node").distinct(), "node").groupBy("node")
-                    .agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("node", "one.*"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(
-        wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash")))
-    sets = stored(texts.select("node", shingle_arrays(similarity)("text").alias("shingles")))
+    """Per row of ``docs``: doc_id, text_hash, n_shingles, and the smallest node that links reach as ``component``.
+
+    Most documents share too few shingles with any other to link at all.  They
+    are told apart first, so only the rest is indexed, one row of each set.
+    """
+    bits = bit_filter(shared_by_texts(docs, lambda block: shingle_sets(block, similarity.words)[0]))
+    text_hash = F.xxhash64("text")
+    sizes = stored(docs.select("doc_id", text_hash.alias("text_hash"), profile(similarity, bits)("text").alias("p")).select("doc_id", "text_hash", "p.*"))
+    able = sizes.where((F.col("n_shingles") > 0) & (F.col("common") * 100 >= F.col("n_shingles") * similarity.percent))
+    wanted = stored(able.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one")).select("node", "one.*"))
+
+    def place(doc_id: str, text: Column) -> Column:
+        return text.bitwiseXOR(F.coalesce(doc_id, F.lit(0)))
+
+    chosen = bit_filter(wanted.select(place("doc_id", F.col("text_hash")).alias("place")))
+
+    @F.arrow_udf(BooleanType())
+    def may_be_chosen(places: pa.Array) -> pa.Array:
+        return pa.array(in_filter(places.to_numpy(zero_copy_only=False).view(np.uint64), chosen))
+
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where(may_be_chosen(place("doc_id", text_hash)))
+    texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (text_hash == F.col("text_hash")))
+    sets = stored(texts.select("node", "text").dropDuplicates(["node"]).select("node", shingle_arrays(similarity)("text").alias("shingles")))
     sets = stored(linkable(sets, similarity))
-    shared = stored(shared.join(sets.select("node", "n", "common").distinct(), "node"))
+    shared = stored(index(sets, similarity).join(sets.select("node", "n", "common"), "node"))
     group = components(links(shared, sets, similarity))
-    return sizes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return sizes.drop("common").join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -28,15 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from rosterlab.llm.filters import bit_filter, in_filter
+from rosterlab.llm.filters import bit_filter, in_filter, shared_by_texts
 from rosterlab.llm.text import Block, blocks, mix
 from rosterlab.session import stored
 
 LENGTH, ANCHOR = 50, 24
 
-#: Bytes of text per group of packed anchors, the least number of groups, and the blocks that a task packs together.
-GROUP_BYTES, LEAST_GROUPS, BLOCKS = 1 << 24, 1 << 10, 32
-
 STRINGS = "anchor long, string long, doc_id long, text_hash long, start int, size int"
 
 
@@ -86,45 +83,13 @@ def _strings(batches: Iterator[pa.RecordBatch], wanted: np.ndarray, open_ends: n
             ], ["anchor", "string", "doc_id", "text_hash", "start", "size"])
 
 
-def _packed(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Distinct anchors of every text, grouped by their upper ``bits`` and packed as their lower 32 bits."""
-    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
-        anchor = np.sort(np.concatenate(parts))
-        group = (anchor >> np.uint64(64 - bits)).astype(np.int64)
-        first = np.flatnonzero(np.diff(group, prepend=-1))
-        ends = np.append(first, len(anchor)).astype(np.int32) * 4
-        low = anchor.astype(np.uint32)
-        values = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(low)])
-        return pa.RecordBatch.from_arrays([pa.array(group[first]), values], ["group", "anchors"])
-
-    parts = []
-    for batch in batches:
-        for block in blocks(batch["text"]):
-            starts, anchor = anchors(block)
-            rows = block.rows_of(starts)
-            order = np.lexsort((anchor, rows))
-            anchor, rows = anchor[order], rows[order]
-            parts.append(anchor[(np.diff(anchor, prepend=~anchor[:1]) != 0) | (np.diff(rows, prepend=rows[:1]) != 0)])
-            if len(parts) == BLOCKS:
-                yield packed(parts)
-                parts = []
-    if parts:
-        yield packed(parts)
-
-
-def _in_several(group: pa.Table) -> pa.Table:
-    """The packed anchors of a group that more than one text has."""
-    anchor = np.sort(np.concatenate([np.frombuffer(a.as_buffer(), np.uint32) for a in group["anchors"]]))
-    again = anchor[1:][anchor[1:] == anchor[:-1]]
-    return pa.table({"anchor": np.unique(again).astype(np.int64)})
-
-
-def shared_anchors(texts: DataFrame) -> DataFrame:
-    """The lower 32 bits of all anchors that more than one row has; a few others can be among them."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = (max(LEAST_GROUPS, size // GROUP_BYTES) - 1).bit_length()
-    packed = texts.select("text").mapInArrow(lambda batches: _packed(batches, bits), "group long, anchors binary")
-    return packed.groupBy("group").applyInArrow(_in_several, "anchor long")
+def distinct_anchors(block: Block) -> np.ndarray:
+    """The distinct anchors of every row."""
+    starts, anchor = anchors(block)
+    rows = block.rows_of(starts)
+    order = np.lexsort((anchor, rows))
+    anchor, rows = anchor[order], rows[order]
+    return anchor[(np.diff(anchor, prepend=~anchor[:1]) != 0) | (np.diff(rows, prepend=rows[:1]) != 0)]
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -141,7 +106,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         repeated = first.where("first < last").select("string", "first")
         return stored(found.join(repeated, "string").where("doc_id > first").select("doc_id", "text_hash", "start", "size"))
 
-    wanted = bit_filter(shared_anchors(texts))
+    wanted = bit_filter(shared_by_texts(texts, distinct_anchors))
     stretches = stored(strings(wanted))
     distinct = stored(firsts(stretches, "anchor"))
     several = distinct.groupBy("anchor").agg(F.min("string").alias("a"), F.max("string").alias("b")).where("a < b")
