@@ -31,6 +31,12 @@ from rosterlab.session import stored
 #: Shingles that a task indexes at once, and the members of a key that all others are compared with first.
 SHINGLES, LEADERS = 1 << 18, 8
 
+#: Bits that rule out pairs before their sets are read.
+PARITY_BITS = 256
+
+#: What the index carries of every set.
+TRAITS = ("node", "n", "common", "parity")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -195,7 +201,11 @@ def index(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that can have a link, with their size ``n`` and how many of their shingles another set may have (``common``).
+    """The sets that can have a link, with their size ``n``, how many of their shingles another set may have (``common``), and ``parity``.
+
+    ``parity`` has a bit for every share of the universe: whether the set has
+    an odd number of shingles there.  One different shingle changes one bit, so
+    two sets differ in at least as many shingles as bits.
 
     This drops what only shares a common passage with others, and edited copies
     that have drifted too far from all others, before they form any pair.  The
@@ -211,7 +221,15 @@ def linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
         ends = np.concatenate(([0], np.cumsum(shingles.value_lengths().to_numpy())))
         return pa.array(np.diff(np.concatenate(([0], np.cumsum(found)))[ends]))
 
-    return (sets.withColumn("n", F.size("shingles")).withColumn("common", common("shingles"))
+    @F.arrow_udf(ArrayType(LongType()))
+    def parity(shingles: pa.Array) -> pa.Array:
+        bit = np.repeat(np.arange(len(shingles)), shingles.value_lengths().to_numpy()) * PARITY_BITS
+        bit += (mix(shingles.flatten().to_numpy().view(np.uint64)) % np.uint64(PARITY_BITS)).astype(np.int64)
+        odd = np.bincount(bit, minlength=len(shingles) * PARITY_BITS) % 2 == 1
+        ends = np.arange(len(shingles) + 1, dtype=np.int32) * (PARITY_BITS // 64)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.packbits(odd).view(np.int64)))
+
+    return (sets.withColumn("n", F.size("shingles")).withColumn("common", common("shingles")).withColumn("parity", parity("shingles"))
             .where(F.col("common") * 100 >= F.col("n") * similarity.percent))
 
 
@@ -235,8 +253,11 @@ def links(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     """
     order = Window.partitionBy("key").orderBy(F.desc(F.col("common") / F.col("n")), "node")
     leads = stored(shared.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= LEADERS).select(
-        "key", "nth", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "common"))))
-    possible = ((100 + similarity.percent) * F.least("common", "other_common") >= similarity.percent * (F.col("n") + F.col("other_n")))
+        "key", "nth", *(F.col(c).alias(f"other_{c}") for c in TRAITS)))
+    both = F.col("n") + F.col("other_n")
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY_BITS // 64))
+    possible = (((100 + similarity.percent) * F.least("common", "other_common") >= similarity.percent * both)
+                & ((100 + similarity.percent) * differ <= (100 - similarity.percent) * both))
 
     def compared(members: DataFrame, others: DataFrame) -> DataFrame:
         pairs = members.join(others, "key").where((F.col("node") != F.col("other_node")) & possible)
@@ -256,7 +277,7 @@ def links(shared: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     further = leads.where("nth > 1").join(rest.select("key", F.col("node").alias("other_node"), F.col("component").alias("other_component")), ["key", "other_node"])
     found = found.unionByName(compared(rest, further))
     rest = apart(found)
-    others = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "common", "component")))
+    others = rest.select("key", *(F.col(c).alias(f"other_{c}") for c in (*TRAITS, "component")))
     return found.unionByName(compared(rest, others.join(leads.select("key", "other_node", "nth"), ["key", "other_node"], "left_anti")))
 
 
@@ -285,7 +306,7 @@ def grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (text_hash == F.col("text_hash")))
     sets = stored(texts.select("node", "text").dropDuplicates(["node"]).select("node", shingle_arrays(similarity)("text").alias("shingles")))
     sets = stored(linkable(sets, similarity))
-    shared = stored(index(sets, similarity).join(sets.select("node", "n", "common"), "node"))
+    shared = stored(index(sets, similarity).join(sets.select(*TRAITS), "node"))
     group = components(links(shared, sets, similarity))
     return sizes.drop("common").join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
