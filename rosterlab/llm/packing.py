@@ -63,14 +63,24 @@ class WordIds(dict):
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = list({w for w in words if w not in self})
-        if new:
+        ids = list(map(self.get, words))
+        if None in ids:
+            new = list({word for word, own in zip(words, ids) if own is None})
             if len(self) + len(new) > MAX_WORDS:
                 self.clear()
                 new = list(set(words))
-            for word, encoded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-                self[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+            self.learn(new)
+            ids = map(self.get, words)
+        return b"".join(ids)
+
+    def learn(self, words: list[bytes]) -> None:
+        """Encode all ``words`` as one text and cut its ids where the words start."""
+        names = [w.decode() for w in words]
+        encoded = self.tokenizer.encode(" ".join(names), add_special_tokens=False)
+        begins = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(encoded.ids))
+        cuts = np.searchsorted(begins, np.cumsum([0, *(len(name) + 1 for name in names)])) * 4
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        self.update((word, ids[a:b]) for word, a, b in zip(words, cuts, cuts[1:]))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
