@@ -137,9 +137,9 @@ def feature_table(spark: SparkSession, root: str, up_to: int | None = None) -> D
     return features.feature_table(pw, prior, totals, history)
 
 
-def design_matrix(spark: SparkSession, root: str, up_to: int | None = None) -> DataFrame:
-    """The feature columns of every player week, or of those up to a week."""
-    return features.design_matrix(feature_table(spark, root, up_to), drop_same_week=True)
+def design_matrix(spark: SparkSession, root: str, up_to: int | None = None, drop_same_week: bool = False) -> DataFrame:
+    """All feature columns of every player week, or of those up to a week; optionally without features of the week itself."""
+    return features.design_matrix(feature_table(spark, root, up_to), drop_same_week=drop_same_week)
 
 
 # Expected-result SQL (DuckDB) for the player-week jobs.
