@@ -51,6 +51,9 @@ PARAGRAPH_END = (BLOCK - {"html", "body", "li", "dd", "dt", "tr", "thead", "tbod
 
 INVISIBLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 
+#: Lists and quotes inside so many others are laid out as plain blocks, so that text doesn't grow with the square of its nesting.
+DEEPEST = 40
+
 
 @dataclass
 class Node:
@@ -114,6 +117,10 @@ class TreeBuilder(HTMLParser):
             if self.open[i].tag == "table" and tag not in ("body", "html"):
                 return
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...]>`` like a comment; the base class fails on unknown ones."""
+        return self.rawdata.find(">", i) + 1 or -1
+
     def handle_data(self, data: str) -> None:
         self.open[-1].children.append(data)
 
@@ -131,6 +138,11 @@ def finished(call: Generator):
     return result
 
 
+def whole(text: str | None, otherwise: int) -> int:
+    """The number that an attribute states; ``otherwise`` if it is missing, no number or absurdly long."""
+    return int(text) if text and text.isdecimal() and len(text) < 10 else otherwise
+
+
 def width(text: str) -> int:
     """Columns that a text takes in a fixed-width font."""
     return len(text) if text.isascii() else sum(2 if east_asian_width(c) in "WF" else 1 for c in text)
@@ -144,7 +156,8 @@ def beside(mark: str, lines: list[str]) -> list[str]:
 class Layout:
     """Lines of one block: running text is gathered until a block or a break ends it."""
 
-    def __init__(self, pre: bool = False) -> None:
+    def __init__(self, pre: bool = False, depth: int = 0) -> None:
+        self.depth = depth  # of lists and quotes around the block
         self.lines: list[str] = []
         self.text: list[str] = []
         self.above = self.below = False  # whether the first and the last block stand apart
@@ -168,7 +181,7 @@ class Layout:
             self.below = below
 
     def walk(self, node: Node) -> Generator:
-        number = int(node.attrs["start"]) if (node.attrs.get("start") or "").isdecimal() else 1
+        number = whole(node.attrs.get("start"), 1)
         for child in node.children:
             if isinstance(child, str):
                 self.text.append(child)
@@ -180,9 +193,12 @@ class Layout:
                 self.text.append(child.attrs.get("alt") or "")
             elif child.tag in BLOCK:
                 self.end_line()
-                inner = yield block(child, self.pre)
+                indented = child.tag in ("li", "dd", "blockquote")
+                inner = yield block(child, self.pre, self.depth + indented)
                 lines = inner.lines
-                if child.tag == "li" and lines:
+                if self.depth >= DEEPEST:
+                    pass
+                elif child.tag == "li" and lines:
                     lines = beside(f"{number}. " if node.tag == "ol" else "- ", lines)
                     number += 1
                 elif child.tag in ("dd", "blockquote") or child.tag in ("ul", "ol") and node.tag in ("ul", "ol"):
@@ -193,17 +209,17 @@ class Layout:
                 yield self.walk(child)
 
 
-def block(node: Node, pre: bool = False) -> Generator[Generator, Layout, Layout]:
-    layout = Layout(pre or node.tag == "pre")
+def block(node: Node, pre: bool = False, depth: int = 0) -> Generator[Generator, Layout, Layout]:
+    layout = Layout(pre or node.tag == "pre", depth)
     if node.tag == "table":
-        layout.add((yield table_lines(node)), True, True)
+        layout.add((yield table_lines(node, depth)), True, True)
     else:
         yield layout.walk(node)
         layout.end_line()
     return layout
 
 
-def table_lines(table: Node) -> Generator:
+def table_lines(table: Node, depth: int) -> Generator:
     """Rows of a table with their cells in aligned columns; anything else inside comes first, as a caption does."""
     rows: list[list[tuple[list[str], int]]] = []
     rest = Node("caption")
@@ -217,10 +233,9 @@ def table_lines(table: Node) -> Generator:
             elif child.shown and child.tag == "tr":
                 cells = [c for c in child.children if isinstance(c, Node) and c.tag in ("td", "th") and c.shown]
                 rest.children += [c for c in child.children if isinstance(c, str) or c.tag not in ("td", "th")]
-                span = [c.attrs.get("colspan") or "" for c in cells]
                 row = []
-                for c, s in zip(cells, span):
-                    row.append(((yield block(c)).lines, min(int(s), 100) if s.isdecimal() and s != "0" else 1))
+                for c in cells:
+                    row.append(((yield block(c, depth=depth)).lines, min(max(whole(c.attrs.get("colspan"), 1), 1), 100)))
                 rows.append(row)
             else:
                 rest.children.append(child)
@@ -233,7 +248,7 @@ def table_lines(table: Node) -> Generator:
             if span == 1:
                 widths[column] = max(widths.get(column, 0), *map(width, lines or [""]))
             column += span
-    out = (yield block(rest)).lines
+    out = (yield block(rest, depth=depth)).lines
     for row in rows:
         for i in range(max((len(lines) for lines, _ in row), default=0)):
             line, column, edge = "", 0, 0

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import math
+import random
 import re
 from base64 import b32encode
 from collections import Counter
@@ -83,13 +84,25 @@ def test_unquoted_settings_and_connection_strings(text, kinds):
     (None, None), ("", ""), ("<p>a<p>b", "a\n\nb"), ("x<br>y", "x\ny"), ("<ul><li>a<li>b</ul>", "- a\n- b"),
     ("<ol start=4><li>a<li>b", "4. a\n5. b"), ("<p hidden>no</p><i style='display:none'>no</i><b>yes", "yes"),
     ("<table><tr><td>one<td>2<tr><td>three<td>4</table>", "one    2\nthree  4"), ("<pre>a  b\n c</pre>", "a  b\n c"),
-    ("<script>var a='<p>'</script>a &amp; b", "a & b"), ("<div>" * 5000 + "deep", "deep"), ("a</td></p>b", "ab"),
+    ("<script>var a='<p>'</script>a &amp; b", "a & b"), ("<div>" * 5000 + "deep", "deep"),
+    ("<![foo[bar]]>x<![if IE]>y<![endif]>", "xy"), (f"<ol start={'9' * 5000}><li>a</ol>", "1. a"),
+    (f"<table><tr><td colspan={'9' * 5000}>a<td colspan=0>b</table>", "a  b"), ("<blockquote>" * 9000 + "deep", "  " * 40 + "deep"),
+    ("a</td></p>b", "ab"),
     ("<font>" * 3000 + "<script>var a</script><i hidden>no</i><ul><li>a<li>b</ul>" + "<table><tr><td>" * 1500 + "c", "- a\n- b\n\nc"),
 ])
 def test_page_text(page, text):
     assert html.render(page) == text
 
 
+def test_random_markup_renders_in_about_its_size():
+    dice = random.Random(6)
+    parts = ["<![", "<!", "<!--", "-->", "]]>", ">", "<", "&#x", "&#99999999999;", "\0", "text ", "<table>", "<tr>", "<td colspan=3>", "</table>", "<ol start=-1>",
+             "<li value=x>", "</li>", "<pre>\n", "</pre>", "<blockquote>", "<a b='", "'", "</", "<?php", "<script>", "</script>", "<p hidden>", "<dd>", "<br/>"]
+    for _ in range(1500):
+        page = "".join(dice.choices(parts, k=dice.randint(1, 60)))
+        assert len(html.render(page)) < 300 * len(page)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(1, "http://a", "<p>é</p>"), (2, "http://b", "<p>é</p>"), (3, None, None), (4, "http://d", ""), (None, "http://e", "<p>é</p>"),
              (5, "http://f", "x" * 100_000), (1, "http://a", "<p>é</p>")]
