@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlab.session import stored
+
 #: A row's identity.  Rows that agree in key and text are one document delivered twice.
 DOC = ("doc_id", "text_hash")
 
@@ -40,12 +42,12 @@ def covered_later(found: DataFrame, positions: Callable[[Column], Column]) -> Da
 
     Occurrences are ordered by key (null first), then place; the first one
     of each run stays.  Only the first occurrence per run is aggregated, so a
-    run shared by a third of the corpus gathers nowhere; the join back to the
-    occurrences is one that adaptive execution can split.
+    run shared by a third of the corpus gathers nowhere.  It is stored before the
+    join back to the occurrences, which adaptive execution can only then split.
     """
     found = found.select(*DOC, "r.place", "r.h1", "r.h2")
-    first = (found.groupBy("h1", "h2").agg(F.min(F.struct(*DOC, "place")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+    first = stored(found.groupBy("h1", "h2").agg(F.min(F.struct(*DOC, "place")).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1").drop("n"))
     later = found.join(first, ["h1", "h2"]).where(~F.struct(*DOC, "place").eqNullSafe(F.col("first")))
     return (later.groupBy(*DOC).agg(F.collect_set("place").alias("places"))
             .select(*DOC, F.array_distinct(F.flatten(F.transform("places", positions))).alias("covered")))

@@ -26,6 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rosterlab.session import checkpoint_dir, stored
 
 INDEX = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string()), ("payload_digest", pa.string())])
+#: Bytes of archives that a task reads back.
+TASK_BYTES = 1 << 23
+
 PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
                    ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
 
@@ -155,8 +158,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(index: DataFrame) -> DataFrame:
-    """The pages of the records in ``index``, which may be any selection of its rows."""
-    return ranges(index).mapInArrow(_read, from_arrow_schema(PAGES))
+    """The pages of the records in ``index``, which may be any selection of its rows.
+
+    The index is tiny beside the archives, so the ranges are dealt to tasks by the bytes that they stand for.
+    """
+    size = index.agg(F.sum("length")).first()[0] or 0
+    dealt = ranges(index).repartition(size // TASK_BYTES + 1, "file", "run", "part")
+    return dealt.mapInArrow(_read, from_arrow_schema(PAGES))
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
