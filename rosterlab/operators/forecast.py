@@ -61,7 +61,7 @@ def walk_forward_folds(rows: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame
     return folds.where(F.col("test_week") > min_weeks)
 
 
-def _gram_terms(features: Sequence[str]) -> tuple[list[str], list[F.Column]]:
+def gram_terms(features: Sequence[str]) -> tuple[list[str], list[F.Column]]:
     """Names and expressions of the upper-triangular entries of [1, x]'[1, x] and [1, x]'y."""
     cols = [F.lit(1.0)] + [F.col(f) for f in features]
     names, exprs = [], []
@@ -82,7 +82,7 @@ def fold_normal_equations(rows: DataFrame, features: Sequence[str] = FEATURES,
     Weekly partial sums are aggregated map side; the running sum over weeks is
     a window over one small row per (season, week).
     """
-    names, exprs = _gram_terms(features)
+    names, exprs = gram_terms(features)
     train = rows.where(F.col("y").isNotNull())
     weekly = train.groupBy("season_id", "week").agg(*[F.sum(e).alias(n) for n, e in zip(names, exprs)])
     observed = rows.select("season_id", "week").distinct()

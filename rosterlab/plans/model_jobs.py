@@ -12,6 +12,7 @@ from rosterlab.operators import chain as CH
 from rosterlab.operators import features
 from rosterlab.operators import forecast as FC
 from rosterlab.operators import neighbors as NB
+from rosterlab.operators import refits as RF
 from rosterlab.operators import stages as ST
 from rosterlab.operators.players import KEY
 from rosterlab.plans.player_jobs import PLAYER_WEEKS_SQL, build_player_weeks, feature_table
@@ -156,14 +157,12 @@ def chain_design(spark: SparkSession, root: str, drop_same_week: bool = True) ->
 
 def regression_model_chain(spark: SparkSession, root: str, regressor: str = "ols",
                            transform_target: bool = True) -> DataFrame:
-    """Fit the chain on the first four fifths of every season's weeks and predict the others."""
+    """Fit each season's own chain on the first four fifths of its weeks and predict the others."""
     dm, nums = chain_design(spark, root)
-    last = dm.groupBy("season_id").agg((F.max("week") * TRAIN_SHARE).alias("train_up_to"))
-    dm = durable(dm.join(last, "season_id"))
-    model = CH.fit_chain(dm.where(F.col("week") <= F.col("train_up_to")), nums, CHAIN_CATEGORIES, target="target",
-                         transform_target=transform_target, regressor=regressor, scope=["season_id"])
-    test = dm.where(F.col("week") > F.col("train_up_to"))
-    return CH.predict_chain(model, test).select(*KEY, F.col("target").alias("actual"), "pred")
+    dm = durable(dm)
+    first = F.floor(F.max("week") * TRAIN_SHARE) + 1
+    folds = dm.groupBy("season_id").agg(first.alias("fold"), F.max("week").alias("until"))
+    return RF.refit_forecast(dm, nums, CHAIN_CATEGORIES, folds, transform_target=transform_target, regressor=regressor)
 
 
 def feature_agglomeration(spark: SparkSession, root: str, n_clusters: int = 10) -> DataFrame:
@@ -177,29 +176,12 @@ def fold_starts(first: int, last: int, every: int) -> list[int]:
     return list(range(first, last + 1, every))
 
 
-def walk_forward_chain(spark: SparkSession, root: str, refit_every: int = 1, regressor: str = "ols",
-                       transform_target: bool = True, gbt_params: dict | None = None) -> DataFrame:
-    """Refit the whole chain for every test week, or for every block of ``refit_every`` weeks, and predict them.
-
-    A fold starting at week t trains on every season's weeks before t and
-    predicts weeks t .. t + refit_every - 1.  The design matrix is computed
-    once and checkpointed, so each fold only filters it.
-    """
+def walk_forward_chain(spark: SparkSession, root: str, transform_target: bool = True) -> DataFrame:
+    """Refit each season's chain on its earlier weeks for every test week, and predict that week."""
     dm, nums = chain_design(spark, root)
     dm = durable(dm)
-    last = dm.agg(F.max("week")).first()[0] or 0
-    parts = []
-    for t in fold_starts(FC.MIN_WEEKS + 1, last, refit_every):
-        model = CH.fit_chain(dm.where(F.col("week") < t), nums, CHAIN_CATEGORIES, target="target",
-                             transform_target=transform_target, regressor=regressor, gbt_params=gbt_params,
-                             scope=["season_id"])
-        block = dm.where((F.col("week") >= t) & (F.col("week") < t + refit_every))
-        parts.append(durable(CH.predict_chain(model, block).select(*KEY, F.col("target").alias("actual"), "pred",
-                                                                   F.lit(t).alias("fold_start"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    folds = FC.walk_forward_folds(dm).select("season_id", F.col("test_week").alias("fold"), F.col("test_week").alias("until"))
+    return RF.refit_forecast(dm, nums, CHAIN_CATEGORIES, folds, transform_target=transform_target)
 
 
 def walk_forward_predictions(spark: SparkSession, root: str) -> DataFrame:
