@@ -11,11 +11,12 @@ from rosterlab.session import stored
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Link the larger (or the smaller) neighbours of every node to its smallest neighbour.
 
-    Only the minimum per node is aggregated; the join back to its neighbours can
-    be split, so a node with a third of all edges gathers nowhere.
+    Only the minimum per node is aggregated, and stored, so that adaptive
+    execution can split the join back to the neighbours: a node with a third of
+    all edges gathers nowhere.
     """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
     linked = both.join(least, "a")
     if larger:
         linked = linked.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))

@@ -19,6 +19,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ END_ID = 1
 #: Words whose ids a worker remembers; beyond that it forgets them all.
 MAX_WORDS = 600_000
 
-#: Steps of the linear program's solver, how fast prices fall, and how many lengths each knapsack chooses from.
-STEPS, RATE, CHOICES = 4000, 4.0, 160
+#: How fast prices fall in the linear program's solver, and how many lengths each knapsack chooses from.
+RATE, CHOICES = 4.0, 160
 
 #: Configurations that leave room are used only for at least so many sequences.
 SMALL = 64
@@ -135,7 +136,7 @@ def solve(counts: np.ndarray) -> list[tuple[int, dict[int, int]]]:
     lengths = np.flatnonzero(counts[:SEQUENCE])
     need = counts[lengths].astype(float)
     left, whole = need.copy(), counts[lengths].astype(np.int64)
-    for step in range(STEPS):
+    for step in count():  # every step uses up at least one length
         open_ = np.flatnonzero(left >= 1)
         stride = -(-len(open_) // CHOICES)
         if not stride:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +17,15 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 18
 
+#: Spans of more bytes are hashed one by one: polynomials modulo 2^64 confuse some texts from 1024 bytes on.
+LONG = 512
+
 #: The bytes that separate words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20240229).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))
+_LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 _CODES_LOWER = _CODES[_LOWER]
 
 
@@ -107,7 +111,11 @@ class Block:
         up, down = (_UP, _DOWN) if n < len(_UP) else (_powers(_BASE, n + 1), _powers(pow(_BASE, -1, 2**64), n + 1))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((_CODES_LOWER if lower else _CODES)[self.data] * up[:n], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * down[starts])
+        out = mix((sums[ends] - sums[starts]) * down[starts])
+        for i in np.flatnonzero(ends - starts > LONG):
+            span = self.data[starts[i] : ends[i]]
+            out[i] = int.from_bytes(blake2b((_LOWER[span] if lower else span).tobytes(), digest_size=8).digest())
+        return out
 
 
 def blocks(texts: pa.Array) -> Iterator[Block]:

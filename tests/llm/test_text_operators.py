@@ -24,7 +24,9 @@ def measured(text):
 
 
 def test_measures_match_plain_counts(docs_of, shared_texts):
-    rows = [*shared_texts, (20, "a b c a b c\na b\n\n a b\na b\n"), (21, "# * é |\n#\n#"), (22, "the same " * 400)]
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(2048))  # confuses polynomial hashes with its mirror image
+    mirrored = pattern.translate(str.maketrans("ab", "ba"))
+    rows = [*shared_texts, (19, f"{pattern}\n{mirrored}\n{pattern}"), (20, "a b c a b c\na b\n\n a b\na b\n"), (21, "# * é |\n#\n#"), (22, "the same " * 400)]
     found = quality.judge(docs_of(*rows), {}).select("doc.text", "doc.q", "q.*").collect()
     assert len(found) == len(rows)
     for row in found:
