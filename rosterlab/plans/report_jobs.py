@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlab.operators import current, reports
+from rosterlab.operators import current, reports, scouting
 from rosterlab.operators import explore as X
 from rosterlab.plans.explore_jobs import TOP_PLAYERS_CTE
+from rosterlab.plans.league_jobs import team_games
 from rosterlab.plans.player_jobs import CURRENT_WEEKS_SQL, PLAYER_WEEKS_SQL, build_player_weeks, current_weeks
 from rosterlab.sources.tables import read_table
 
@@ -24,6 +25,18 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reports.reconcile_feeds(games, current_weeks(spark, root), read_table(spark, root, "stat_fetches"))
 
 
+def opponent_allowance(spark: SparkSession, root: str) -> DataFrame:
+    return scouting.opponent_allowance(build_player_weeks(spark, root), team_games(spark, root))
+
+
+def absence_effect(spark: SparkSession, root: str) -> DataFrame:
+    return scouting.absence_effect(build_player_weeks(spark, root))
+
+
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return scouting.team_ratings(team_games(spark, root))
+
+
 # Expected-result SQL (DuckDB).
 
 WEEKLY_FORM_REPORT_SQL = "WITH " + PLAYER_WEEKS_SQL + """
@@ -70,3 +83,30 @@ SELECT season_id, week, team_code, gamecode, score, coalesce(n, 0) AS n_players,
                AND n_records > 0) AS downloaded
 FROM ((SELECT * FROM s WHERE team_code IS NOT NULL) FULL JOIN t USING (season_id, week, team_code)) r
 """
+
+OPPONENT_ALLOWANCE_SQL = "WITH " + PLAYER_WEEKS_SQL + """
+, e AS (
+  SELECT season_id, week, position, CASE home_away WHEN 'H' THEN awayteamcode ELSE hometeamcode END AS team_code,
+         valuation - avg(valuation) OVER (PARTITION BY season_id, slug ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS surplus
+  FROM pw
+),
+t AS (SELECT DISTINCT season_id, "TeamCode" AS team_code, "Round" AS week FROM tgs WHERE "TeamCode" IS NOT NULL),
+w AS (SELECT * FROM t UNION SELECT season_id, team_code, (SELECT max("Round") + 1 FROM tgs WHERE tgs.season_id = t.season_id) FROM t)
+SELECT w.season_id, CAST(w.week AS INT) AS week, w.team_code, p.position, count(surplus) AS n, round(avg(surplus), 10) AS allowed
+FROM w CROSS JOIN (VALUES ('G'), ('F'), ('C')) p(position)
+LEFT JOIN e ON e.season_id = w.season_id AND e.team_code = w.team_code AND e.position = p.position AND e.week < w.week
+GROUP BY ALL
+"""
+
+ABSENCE_EFFECT_SQL = "WITH " + PLAYER_WEEKS_SQL + """
+, s AS (SELECT season_id, team_code, slug AS absent, min(week) AS first, max(week) AS last, list(week) AS played FROM pw GROUP BY ALL),
+r AS (
+  SELECT season_id, team_code, absent, slug, valuation, "min", list_contains(played, week) AS present
+  FROM s JOIN pw USING (season_id, team_code) WHERE slug <> absent AND week BETWEEN first AND last
+)
+SELECT season_id, team_code, absent, slug, count(*) FILTER (present) AS n_with, count(*) FILTER (NOT present) AS n_without,
+       avg(valuation) FILTER (present) AS valuation_with, avg(valuation) FILTER (NOT present) AS valuation_without,
+       valuation_without - valuation_with AS valuation_change,
+       avg("min") FILTER (NOT present) - avg("min") FILTER (present) AS min_change
+FROM r GROUP BY ALL HAVING n_with > 0 AND n_without > 0
+"""
