@@ -1,42 +1,49 @@
-"""A bit filter of fixed size that tells tasks which 64-bit keys are worth shuffling, and what several texts share."""
+"""A bit filter that tells tasks which 64-bit keys are worth shuffling, and what several rows share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlab.llm.text import Block, blocks
+#: Least and most slots of a filter: 4 MB of bits up to 2 GB of text, 32 MB from 8 GB on.  A full filter costs time, never a result.
+SLOTS, MOST_SLOTS = 1 << 25, 1 << 28
 
-#: Slots of a filter, 4 MB of bits for any corpus.  A full filter costs time, never a result.
-SLOTS = 1 << 25
+#: Bytes of text per slot, and per group of packed values; the least number of groups, and the values that a task packs together.
+SLOT_BYTES, GROUP_BYTES, LEAST_GROUPS, VALUES = 1 << 6, 1 << 24, 1 << 10, 1 << 20
 
-#: Bytes of text per group of packed values, the least number of groups, and the blocks that a task packs together.
-GROUP_BYTES, LEAST_GROUPS, BLOCKS = 1 << 24, 1 << 10, 32
 
+def text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
-def bit_filter(keys: DataFrame) -> np.ndarray:
-    """The only column of ``keys``, longs, as a bit per slot; gathered as at most 2**19 words of 64 bits."""
+
+def slots_for(size: int) -> int:
+    """Slots of a filter for what ``size`` bytes of text share; a power of two."""
+    return min(MOST_SLOTS, max(SLOTS, 1 << (size // SLOT_BYTES).bit_length()))
+
+
+def bit_filter(keys: DataFrame, slots: int = SLOTS) -> np.ndarray:
+    """The only column of ``keys``, longs, as a bit per slot; gathered as words of 64 bits."""
     key = F.col(keys.columns[0])
-    slot = key.bitwiseAND(F.lit(SLOTS - 1))
+    slot = key.bitwiseAND(F.lit(slots - 1))
     words = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(({keys.columns[0]} & 63) as int))")).alias("bits")).toArrow()
-    out = np.zeros(SLOTS // 64, np.int64)
+    out = np.zeros(slots // 64, np.int64)
     out[words["word"].to_numpy()] = words["bits"].to_numpy()
     return out.view(np.uint8)
 
 
 def in_filter(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Whether each unsigned 64-bit key may be in the filter; never false for one that is."""
-    slot = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+    slot = (keys & np.uint64(len(bits) * 8 - 1)).astype(np.int64)
     return bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 1
 
 
-def _packed(batches: Iterator[pa.RecordBatch], values: Callable[[Block], np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
-    """The values of all texts, grouped by their upper ``bits`` and packed as their lower 32 bits."""
+def _packed(batches: Iterator[pa.RecordBatch], values: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int) -> Iterator[pa.RecordBatch]:
+    """The values of all rows, grouped by their upper ``bits`` and packed as their lower 32 bits."""
     def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
         value = np.sort(np.concatenate(parts))
         group = (value >> np.uint64(64 - bits)).astype(np.int64)
@@ -45,13 +52,14 @@ def _packed(batches: Iterator[pa.RecordBatch], values: Callable[[Block], np.ndar
         rows = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(value.astype(np.uint32))])
         return pa.RecordBatch.from_arrays([pa.array(group[first]), rows], ["group", "packed"])
 
-    parts = []
+    parts, n = [], 0
     for batch in batches:
-        for block in blocks(batch["text"]):
-            parts.append(values(block))
-            if len(parts) == BLOCKS:
+        for part in values(batch):
+            parts.append(part)
+            n += len(part)
+            if n >= VALUES:
                 yield packed(parts)
-                parts = []
+                parts, n = [], 0
     if parts:
         yield packed(parts)
 
@@ -62,13 +70,12 @@ def _in_several(group: pa.Table) -> pa.Table:
     return pa.table({"value": np.unique(value[1:][value[1:] == value[:-1]]).astype(np.int64)})
 
 
-def shared_by_texts(texts: DataFrame, values: Callable[[Block], np.ndarray]) -> DataFrame:
-    """The lower 32 bits of all 64-bit ``values`` that more than one text has; a few others can be among them.
+def in_several(rows: DataFrame, values: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
+    """Filter of all 64-bit ``values`` that more than one row has; ``size`` is the bytes of text that they come from.
 
-    ``values`` gives the distinct values of every row of a block.  They travel
-    packed, four bytes each, in groups small enough for one task.
+    ``values`` gives the values of a batch in parts, each value once per row.
+    They travel packed, four bytes each, in groups small enough for one task.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = (max(LEAST_GROUPS, size // GROUP_BYTES) - 1).bit_length()
-    packed = texts.select("text").mapInArrow(lambda batches: _packed(batches, values, bits), "group long, packed binary")
-    return packed.groupBy("group").applyInArrow(_in_several, "value long")
+    packed = rows.mapInArrow(lambda batches: _packed(batches, values, bits), "group long, packed binary")
+    return bit_filter(packed.groupBy("group").applyInArrow(_in_several, "value long"), slots_for(size))

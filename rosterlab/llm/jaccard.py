@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from rosterlab.llm.components import components
-from rosterlab.llm.filters import bit_filter, in_filter, shared_by_texts
+from rosterlab.llm.filters import bit_filter, in_filter, in_several, slots_for, text_bytes
 from rosterlab.llm.text import Block, blocks, mix, shingle_hashes
 from rosterlab.session import stored
 
@@ -93,17 +93,26 @@ def profile(similarity: Similarity, shared: np.ndarray):
     return sizes
 
 
-def shingle_arrays(similarity: Similarity):
-    """Column function: the shingle set of each text."""
-    @F.arrow_udf(ArrayType(LongType()))
-    def sets(texts: pa.Array) -> pa.Array:
-        parts = []
-        for block in blocks(texts):
-            shingles, owner = shingle_sets(block, similarity.words)
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Rows (node, shingles) of every text, a block at a time."""
+    for batch in batches:
+        for block in blocks(batch["text"]):
+            shingles, owner = shingle_sets(block, words)
             ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(block)))))
-            parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles.view(np.int64))))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int64()))
-    return sets
+            yield pa.RecordBatch.from_arrays([
+                batch["node"].slice(block.first, len(block)),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles.view(np.int64)))], ["node", "shingles"])
+
+
+def pieces(sets: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Consecutive sets with up to ``SHINGLES`` shingles in all, or one larger set: which rows, their shingles, and the row in the piece of each."""
+    sizes = sets.value_lengths().to_numpy()
+    ends, cuts = np.append(0, np.cumsum(sizes)), [0]
+    while cuts[-1] < len(sizes):
+        cuts.append(max(cuts[-1] + 1, int(np.searchsorted(ends, ends[cuts[-1]] + SHINGLES, side="right")) - 1))
+    for first, last in zip(cuts, cuts[1:] or cuts):
+        yield (slice(first, last), sets.slice(first, last - first).flatten().to_numpy().view(np.uint64),
+               np.repeat(np.arange(last - first), sizes[first:last]))
 
 
 @dataclass(frozen=True)
@@ -150,11 +159,10 @@ def allocate(edges: np.ndarray, counts: np.ndarray, percent: int) -> Bands:
 def _index(batches: Iterator[pa.RecordBatch], bands: Bands, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """Index rows (key, node) of every set; with ``wanted``, only those whose key may be in that filter."""
     for batch in batches:
-        lengths = batch["shingles"].value_lengths().to_numpy()
-        for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(np.cumsum(lengths) // SHINGLES)) + 1):
-            own = batch.slice(rows[0], len(rows)) if len(rows) else batch.slice(0, 0)
-            n, node, sizes = len(own), own["node"].to_numpy(), lengths[rows]
-            shingles, owner = own["shingles"].flatten().to_numpy().view(np.uint64), np.repeat(np.arange(n), sizes)
+        for rows, shingles, owner in pieces(batch["shingles"]):
+            node = batch["node"].to_numpy()[rows]
+            n = len(node)
+            sizes = np.bincount(owner, minlength=n)
             values, band = mix(shingles), np.searchsorted(bands.edges, sizes, side="right") - 1
             keys, owners = [], []
             for group in (band, band + 1):
@@ -177,7 +185,7 @@ def _index(batches: Iterator[pa.RecordBatch], bands: Bands, wanted: np.ndarray |
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(own)], ["key", "node"])
 
 
-def index(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def index(sets: DataFrame, similarity: Similarity, size: int) -> DataFrame:
     """Keys that several of the different ``sets`` share: (key, node), stored.
 
     The sizes of all sets decide the segments.  Only their histogram per size
@@ -192,15 +200,17 @@ def index(sets: DataFrame, similarity: Similarity) -> DataFrame:
         counts[row["band"]] = row["count"]
     bands = allocate(edges, counts, similarity.percent)
 
-    def keys(wanted: np.ndarray | None) -> DataFrame:
-        return sets.select("node", "shingles").mapInArrow(lambda batches: _index(batches, bands, wanted), "key long, node long")
+    def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (part["key"].to_numpy().view(np.uint64) for part in _index(iter([batch]), bands, None))
 
-    shared = keys(None).groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    shared = stored(shared.select("key"))
-    return stored(keys(bit_filter(shared)).join(shared, "key").distinct())
+    sets = sets.select("node", "shingles")
+    wanted = in_several(sets, keys, size)
+    found = stored(sets.mapInArrow(lambda batches: _index(batches, bands, wanted), "key long, node long"))
+    shared = found.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    return stored(found.join(shared.select("key"), "key").distinct())
 
 
-def linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def linkable(sets: DataFrame, similarity: Similarity, size: int) -> DataFrame:
     """The sets that can have a link, with their size ``n``, how many of their shingles another set may have (``common``), and ``parity``.
 
     ``parity`` has a bit for every share of the universe: whether the set has
@@ -211,23 +221,22 @@ def linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
     that have drifted too far from all others, before they form any pair.  The
     count comes from a bit filter, so it is never too small and loses no link.
     """
-    each = sets.select("node", F.explode("shingles").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    bits = bit_filter(shared.select("shingle"))
+    bits = in_several(sets.select("shingles"), lambda batch: (shingles for _, shingles, _ in pieces(batch["shingles"])), size)
 
     @F.arrow_udf(LongType())
-    def common(shingles: pa.Array) -> pa.Array:
-        found = in_filter(shingles.flatten().to_numpy().view(np.uint64), bits)
-        ends = np.concatenate(([0], np.cumsum(shingles.value_lengths().to_numpy())))
-        return pa.array(np.diff(np.concatenate(([0], np.cumsum(found)))[ends]))
+    def common(sets: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.bincount(owner[in_filter(shingles, bits)], minlength=rows.stop - rows.start)
+                                        for rows, shingles, owner in pieces(sets)]))
 
     @F.arrow_udf(ArrayType(LongType()))
-    def parity(shingles: pa.Array) -> pa.Array:
-        bit = np.repeat(np.arange(len(shingles)), shingles.value_lengths().to_numpy()) * PARITY_BITS
-        bit += (mix(shingles.flatten().to_numpy().view(np.uint64)) % np.uint64(PARITY_BITS)).astype(np.int64)
-        odd = np.bincount(bit, minlength=len(shingles) * PARITY_BITS) % 2 == 1
-        ends = np.arange(len(shingles) + 1, dtype=np.int32) * (PARITY_BITS // 64)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.packbits(odd).view(np.int64)))
+    def parity(sets: pa.Array) -> pa.Array:
+        words = []
+        for rows, shingles, owner in pieces(sets):
+            bit = owner * PARITY_BITS + (mix(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+            odd = np.bincount(bit, minlength=(rows.stop - rows.start) * PARITY_BITS) % 2 == 1
+            words.append(np.packbits(odd).view(np.int64))
+        ends = np.arange(len(sets) + 1, dtype=np.int32) * (PARITY_BITS // 64)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(words)))
 
     return (sets.withColumn("n", F.size("shingles")).withColumn("common", common("shingles")).withColumn("parity", parity("shingles"))
             .where(F.col("common") * 100 >= F.col("n") * similarity.percent))
@@ -287,7 +296,8 @@ def grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     Most documents share too few shingles with any other to link at all.  They
     are told apart first, so only the rest is indexed, one row of each set.
     """
-    bits = bit_filter(shared_by_texts(docs, lambda block: shingle_sets(block, similarity.words)[0]))
+    size = text_bytes(docs)
+    bits = in_several(docs.select("text"), lambda batch: (shingle_sets(block, similarity.words)[0] for block in blocks(batch["text"])), size)
     text_hash = F.xxhash64("text")
     sizes = stored(docs.select("doc_id", text_hash.alias("text_hash"), profile(similarity, bits)("text").alias("p")).select("doc_id", "text_hash", "p.*"))
     able = sizes.where((F.col("n_shingles") > 0) & (F.col("common") * 100 >= F.col("n_shingles") * similarity.percent))
@@ -296,7 +306,7 @@ def grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def place(doc_id: str, text: Column) -> Column:
         return text.bitwiseXOR(F.coalesce(doc_id, F.lit(0)))
 
-    chosen = bit_filter(wanted.select(place("doc_id", F.col("text_hash")).alias("place")))
+    chosen = bit_filter(wanted.select(place("doc_id", F.col("text_hash")).alias("place")), slots_for(size))
 
     @F.arrow_udf(BooleanType())
     def may_be_chosen(places: pa.Array) -> pa.Array:
@@ -304,9 +314,10 @@ def grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").alias("id"), "text").where(may_be_chosen(place("doc_id", text_hash)))
     texts = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (text_hash == F.col("text_hash")))
-    sets = stored(texts.select("node", "text").dropDuplicates(["node"]).select("node", shingle_arrays(similarity)("text").alias("shingles")))
-    sets = stored(linkable(sets, similarity))
-    shared = stored(index(sets, similarity).join(sets.select(*TRAITS), "node"))
+    texts = texts.select("node", "text").dropDuplicates(["node"])
+    sets = stored(texts.mapInArrow(lambda batches: _sets(batches, similarity.words), "node long, shingles array<long>"))
+    sets = stored(linkable(sets, similarity, size))
+    shared = stored(index(sets, similarity, size).join(sets.select(*TRAITS), "node"))
     group = components(links(shared, sets, similarity))
     return sizes.drop("common").join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
 

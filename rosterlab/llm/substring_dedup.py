@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from rosterlab.llm.filters import bit_filter, in_filter, shared_by_texts
+from rosterlab.llm.filters import bit_filter, in_filter, in_several, slots_for, text_bytes
 from rosterlab.llm.text import Block, blocks, mix
 from rosterlab.session import stored
 
@@ -106,12 +106,13 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         repeated = first.where("first < last").select("string", "first")
         return stored(found.join(repeated, "string").where("doc_id > first").select("doc_id", "text_hash", "start", "size"))
 
-    wanted = bit_filter(shared_by_texts(texts, distinct_anchors))
+    size = text_bytes(texts)
+    wanted = in_several(texts.select("text"), lambda batch: map(distinct_anchors, blocks(batch["text"])), size)
     stretches = stored(strings(wanted))
     distinct = stored(firsts(stretches, "anchor"))
     several = distinct.groupBy("anchor").agg(F.min("string").alias("a"), F.max("string").alias("b")).where("a < b")
     open_ends = distinct.join(several, "anchor").select(F.col("string").bitwiseXOR(F.col("first")))
-    singles = stored(strings(wanted, bit_filter(open_ends.toDF("key"))))
+    singles = stored(strings(wanted, bit_filter(open_ends.toDF("key"), slots_for(size))))
     return later(stretches, distinct).unionByName(later(singles, firsts(singles)))
 
 
