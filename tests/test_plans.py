@@ -34,3 +34,8 @@ def test_scans_read_only_needed_columns(spark, root_small):
 def test_week_cutoff_reaches_the_scan(spark, root_small):
     plan = physical_plan(player_jobs.panel_slice(spark, root_small))
     assert "LessThanOrEqual(week,19)" in plan
+
+
+def test_features_read_stored_player_weeks(spark, root_small):
+    files = player_jobs.feature_table(spark, root_small).inputFiles()
+    assert files and not any("player_week_stats" in f for f in files)
