@@ -39,3 +39,11 @@ def test_week_cutoff_reaches_the_scan(spark, root_small):
 def test_features_read_stored_player_weeks(spark, root_small):
     files = player_jobs.feature_table(spark, root_small).inputFiles()
     assert files and not any("player_week_stats" in f for f in files)
+
+
+def test_peer_ranks_shuffle_the_rows_once(spark, root_small):
+    assert physical_plan(player_jobs.peer_ranks(spark, root_small)).count("Exchange ") == 1
+
+
+def test_clustered_columns_read_a_stored_design(spark, root_small):
+    assert model_jobs.feature_agglomeration(spark, root_small).inputFiles()
