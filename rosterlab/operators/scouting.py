@@ -66,30 +66,51 @@ def absence_effect(pw: DataFrame) -> DataFrame:
         (_mean(without, "min") - _mean(with_, "min")).alias("min_change"))
 
 
+def least_squares(a: np.ndarray, b: np.ndarray, n: np.ndarray, margins: np.ndarray) -> np.ndarray:
+    """Shortest ratings that fit the summed ``margins`` of teams when ``a`` met ``b`` in ``n`` games, by conjugate gradients.
+
+    Only the games played are ever multiplied, not a matrix of all teams.
+    """
+    played = np.bincount(a, n, len(margins))
+    rating, left = np.zeros(len(margins)), margins.copy()
+    step, size = left, left @ left
+    least = 1e-24 * size
+    for _ in range(10 * len(margins) + 100):
+        if size <= least:
+            break
+        change = played * step - np.bincount(a, n * step[b], len(margins))
+        length = size / (step @ change)
+        rating, left = rating + length * step, left - length * change
+        size, before = left @ left, size
+        step = left + size / before * step
+    return rating
+
+
 def team_ratings(team_games: DataFrame) -> DataFrame:
     """Ratings after every round whose differences fit the season's point margins best, in least squares.
 
     Teams linked by games sum to 0; that is the shortest solution, so ratings
     are unique however few games have been played.  Games are added up per
     round and pair of teams first; a season's rounds are then solved in order
-    in one task, on matrices as wide as the season has teams.
+    in one task, whose memory grows with these pairs.
     """
     pairs = team_games.where("TeamCode <> OppCode").groupBy("season_id", "Round", "TeamCode", "OppCode").agg(
         F.count("*").alias("n"), F.sum("ScoreDiff").cast("double").alias("margin"))
 
     def rate(season: pd.DataFrame) -> pd.DataFrame:
-        teams = np.unique(season["TeamCode"])
-        games, margins, out = np.zeros((len(teams), len(teams))), np.zeros(len(teams)), []
-        for week, own in season.groupby("Round"):
-            a, b = np.searchsorted(teams, own["TeamCode"]), np.searchsorted(teams, own["OppCode"])
-            np.add.at(games, (a, b), own["n"])
-            np.add.at(margins, a, own["margin"])
-            played = games.sum(axis=1)
-            rating = np.linalg.pinv(np.diag(played) - games, rcond=1e-10, hermitian=True) @ margins
-            seen = played > 0
+        season = season.sort_values("Round", kind="stable")
+        teams, out = np.unique(season["TeamCode"]), []
+        a, b = np.searchsorted(teams, season["TeamCode"]), np.searchsorted(teams, season["OppCode"])
+        rounds, n, margin = (season[c].to_numpy() for c in ("Round", "n", "margin"))
+        for week in np.unique(rounds):
+            so_far = slice(np.searchsorted(rounds, week, side="right"))
+            home, away, games = a[so_far], b[so_far], n[so_far]
+            played, margins = np.bincount(home, games, len(teams)), np.bincount(home, margin[so_far], len(teams))
+            rating = least_squares(home, away, games, margins)
+            faced, seen = np.bincount(home, games * rating[away], len(teams)), played > 0
             out.append(pd.DataFrame({
                 "season_id": season["season_id"].iloc[0], "Round": week, "TeamCode": teams[seen], "GamesPlayed": played[seen].astype(int),
-                "mean_margin": margins[seen] / played[seen], "schedule": (games @ rating)[seen] / played[seen], "rating": rating[seen]}))
+                "mean_margin": margins[seen] / played[seen], "schedule": faced[seen] / played[seen], "rating": rating[seen]}))
         return pd.concat(out)
 
     return pairs.groupBy("season_id").applyInPandas(rate, "season_id long, Round int, TeamCode string, GamesPlayed long, "

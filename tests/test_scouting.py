@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from rosterlab.operators import scouting
 
@@ -27,3 +28,15 @@ def test_ratings_fit_all_games_so_far(spark):
             np.testing.assert_allclose([row["rating"], row["mean_margin"] + row["schedule"]], rating, atol=1e-9)
         seen += len(teams)
     assert len(got) == seen
+
+
+def test_ratings_of_a_season_with_very_many_teams(spark):
+    rng, teams = np.random.default_rng(5), 20_000
+    strength = rng.integers(-20, 20, teams)
+    a, b = np.tile(np.arange(teams), 4), np.concatenate([rng.permutation(teams) for _ in range(4)])
+    a, b = np.concatenate((a, b)), np.concatenate((b, a))
+    games = pd.DataFrame({"season_id": 7, "Round": 1, "TeamCode": a.astype(str), "OppCode": b.astype(str), "ScoreDiff": strength[a] - strength[b]})
+    got = scouting.team_ratings(spark.createDataFrame(games)).toPandas()
+    want = strength - strength.mean()
+    assert len(got) == teams
+    np.testing.assert_allclose(got["rating"], want[got["TeamCode"].astype(int)], atol=1e-8)
