@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rosterlab.plans import explore_jobs, league_jobs, model_jobs, player_jobs
+from rosterlab.plans import explore_jobs, league_jobs, model_jobs, player_jobs, squad_jobs
 
 JVM_ONLY = [
     league_jobs.games_tidy, league_jobs.standings, league_jobs.running_standings, league_jobs.matchup_prior_standings,
@@ -47,3 +47,7 @@ def test_peer_ranks_shuffle_the_rows_once(spark, root_small):
 
 def test_clustered_columns_read_a_stored_design(spark, root_small):
     assert model_jobs.feature_agglomeration(spark, root_small).inputFiles()
+
+
+def test_squads_are_selected_once_for_all_checks(spark, root_small):
+    assert "FlatMapGroupsInPandas" not in physical_plan(squad_jobs.squad_validate(spark, root_small))
