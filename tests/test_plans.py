@@ -53,7 +53,7 @@ def test_squads_are_selected_once_for_all_checks(spark, root_small):
     assert "FlatMapGroupsInPandas" not in physical_plan(squad_jobs.squad_validate(spark, root_small))
 
 
-@pytest.mark.parametrize("job", [squad_jobs.backtest_squads], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [squad_jobs.squad_summary, squad_jobs.backtest_squads], ids=lambda job: job.__name__)
 def test_squads_read_a_stored_pool(spark, root_small, job):
     files = [f for f in job(spark, root_small).inputFiles() if "forced_picks" not in f]
     assert files and not any("player_week_stats" in f for f in files)
