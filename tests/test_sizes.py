@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rosterlab import session
+from rosterlab.plans.player_jobs import build_player_weeks
 from rosterlab.sources import ingest
 from rosterlab.sources.tables import SCHEMAS, read_table
 
@@ -28,3 +29,16 @@ def test_stacked_weeks_move_only_to_find_copies(spark, root_small):
     own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     stats, fetches = (read_table(own, root_small, name) for name in ("player_week_stats", "stat_fetches"))
     assert shuffles(ingest.stack_weeks(stats, fetches)) == 1 + shuffles(ingest.stop_weeks(fetches))
+
+
+def test_player_weeks_are_gathered_before_metrics_widen_them(spark, root_small):
+    gathered = build_player_weeks(spark, root_small, gather=True)
+    plan = gathered._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "cast(pts" in above and "cast(pts" not in below
+    assert_same(gathered, build_player_weeks(spark, root_small))
+
+
+def assert_same(a, b) -> None:
+    assert a.columns == b.columns and a.dtypes == b.dtypes
+    assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
